@@ -59,10 +59,14 @@ def _usable(masters: DataFrame, master_col: str) -> DataFrame:
     return masters.select(master_col).where(F.col(master_col).isNotNull())
 
 
-def _gram_lengths(index: DataFrame) -> list[int]:
-    # At most k + 1 distinct values, so collecting them is bounded.
-    rows = index.select(F.length(_GRAM).alias("n")).distinct().collect()
-    return sorted(int(r.n) for r in rows)
+def _index_profile(index: DataFrame) -> tuple[list[int], int]:
+    """The key lengths present and the number of entries, in one pass.
+
+    The result has at most k + 1 rows, one per key length, so collecting it
+    is bounded whatever the size of the dictionary.
+    """
+    rows = index.groupBy(F.length(_GRAM).alias("n")).agg(F.count(F.lit(1)).alias("c")).collect()
+    return sorted(int(r.n) for r in rows), sum(int(r.c) for r in rows)
 
 
 def _substrings_of_length(name: Column, n: int) -> Column:
@@ -109,7 +113,7 @@ def candidate_pairs(
     index = _usable(masters, master_col).withColumn(
         _GRAM, F.substring(F.col(master_col), 1, gram_length)
     )
-    lengths = _gram_lengths(index)
+    lengths, n_entries = _index_profile(index)
     keyed_names = _spread(names.select(name_col), name_col, partitions)
     if not lengths:
         return keyed_names.select(name_col, F.lit(None).cast("string").alias(master_col)).where(
@@ -118,7 +122,7 @@ def candidate_pairs(
     exploded = keyed_names.select(
         F.col(name_col), F.explode(_grams_of(F.col(name_col), lengths)).alias(_GRAM)
     )
-    right = F.broadcast(index) if fits_broadcast(index, broadcast_max_rows) else index
+    right = F.broadcast(index) if n_entries <= broadcast_max_rows else index
     return exploded.join(right, _GRAM).select(name_col, master_col)
 
 
@@ -172,8 +176,25 @@ def containment_join(
         raise ValueError(f"unknown strategy {strategy!r}")
     if how == "inner":
         return hits
-    misses = unmatched_names(spread_names, hits, name_col=name_col)
-    return hits.unionByName(misses.select(name_col, F.lit(no_match).alias(master_col)))
+    return _with_misses(hits, spread_names, name_col, master_col, no_match)
+
+
+def _with_misses(hits: DataFrame, names: DataFrame, name_col: str, master_col: str, no_match: str) -> DataFrame:
+    """Add one ``(name, no_match)`` row for every name without a hit.
+
+    Each name is stacked once with a null entry on its hits and the entries
+    are gathered per name; both inputs are already partitioned by name, so
+    this needs no shuffle, and the substring probe runs only once.  A name's
+    list holds only the entries it contains, so it is bounded by the
+    dictionary, not by the data.
+    """
+    entries = "_entries"
+    stacked = hits.select(name_col, master_col).unionByName(
+        names.select(name_col, F.lit(None).cast("string").alias(master_col))
+    )
+    grouped = stacked.groupBy(name_col).agg(F.collect_list(master_col).alias(entries))
+    chosen = F.when(F.size(entries) == 0, F.array(F.lit(no_match))).otherwise(F.col(entries))
+    return grouped.select(name_col, F.explode(chosen).alias(master_col))
 
 
 def unmatched_names(names: DataFrame, hits: DataFrame, *, name_col: str = "strain") -> DataFrame:

@@ -17,7 +17,9 @@ def pending_names(vocabulary: DataFrame, state: DataFrame, column: str = "strain
     Unlike SQL ``NOT IN``, a null name in the state rejects nothing, and a
     key counts as handled whatever its lookup rows hold ('', null or names).
     """
-    handled = state.select(column).where(F.col(column).isNotNull())
+    # The lookup table repeats a name once per contained entry; a partial
+    # distinct in every scan task shrinks the shuffle before the join.
+    handled = state.select(column).where(F.col(column).isNotNull()).distinct()
     return vocabulary.select(column).join(handled, column, "left_anti")
 
 

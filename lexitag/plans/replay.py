@@ -25,6 +25,8 @@ from lexitag.plans.incremental import MatchOptions, match_rows
 from lexitag.sources.lookup_store import LookupTable, Snapshot
 
 _MICROS_PER_DAY = 86_400_000_000
+# New keys per staged file; a step with more keys is split over several tasks.
+KEYS_PER_FILE = 1_000_000
 
 
 def utc_date(ts: Column) -> Column:
@@ -48,14 +50,26 @@ def _step_label(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
+def _step_counts(new_keys: DataFrame) -> dict:
+    """New keys per step; one row per day or month, so the collect is bounded."""
+    return {r.step: int(r.n) for r in new_keys.groupBy("step").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def _stage_new_rows(
     table: LookupTable,
     new_keys: DataFrame,
+    counts: dict,
     masters: DataFrame,
     options: MatchOptions,
     with_key_rows: bool,
 ) -> str:
-    """Write match rows (and optionally ``(key, null)`` rows) by step."""
+    """Write match rows (and optionally ``(key, null)`` rows) by step.
+
+    Rows are hash-partitioned on (kind, step, bucket) so every task writes
+    whole folders in parallel.  A step gets one bucket per
+    :data:`KEYS_PER_FILE` keys, so a step holding most of the keys (the first
+    day usually does) is spread over several tasks instead of one.
+    """
     keys = new_keys.select("strain")
     matches = match_rows(keys, masters, options).join(new_keys, "strain")
     staged = matches.withColumn("kind", F.lit("match"))
@@ -66,8 +80,13 @@ def _stage_new_rows(
                 F.lit("key").alias("kind"),
             )
         )
+    buckets = F.create_map(
+        *[x for step, n in counts.items() for x in (F.lit(step), F.lit(-(-n // KEYS_PER_FILE)))]
+    )
+    bucket = F.pmod(F.xxhash64("strain"), buckets[F.col("step")])
+    partitions = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
     part = table.new_part()
-    staged.select(
+    staged.withColumn("_bucket", bucket).repartition(partitions, "kind", "step", "_bucket").select(
         "strain", "master_strain", F.col("step").cast("string").alias("step"), "kind"
     ).write.partitionBy("kind", "step").parquet(table.part_path(part))
     return part
@@ -94,10 +113,11 @@ def replay_daily_runs(
     state = base.frame()
     firsts = first_appearance(menu, utc_date(F.col("loaded_at")))
     new_keys = pending_names(firsts.select("strain"), state).join(firsts, "strain").checkpoint()
-    days = sorted(r.step for r in new_keys.select("step").distinct().collect())
+    counts = _step_counts(new_keys)
+    days = sorted(counts)
     if not days:
         return base
-    staged = _stage_new_rows(table, new_keys, master_names(read_masters()), options, True)
+    staged = _stage_new_rows(table, new_keys, counts, master_names(read_masters()), options, True)
     collapsed = table.write_part(collapse_to_keys(state))
     snap = base
     for i, day in enumerate(days):
@@ -140,10 +160,11 @@ def backfill_by_month(
     if done is not None:
         months = months.where(F.col("step") > F.lit(done).cast("date"))
     months = sorted(r.step for r in months.collect())
-    with_rows = {r.step for r in new_keys.select("step").distinct().collect()}
+    counts = _step_counts(new_keys)
+    with_rows = set(counts)
     staged = None
     if with_rows:
-        staged = _stage_new_rows(table, new_keys, master_names(read_masters()), options, False)
+        staged = _stage_new_rows(table, new_keys, counts, master_names(read_masters()), options, False)
     snap = base
     for month in months:
         label = _step_label(month)

@@ -8,7 +8,7 @@ substring index matters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitag.functions.normalize import name_key
@@ -54,35 +54,62 @@ SELECT k.strain, coalesce(w.master_strain, '') AS master_strain
 FROM k LEFT JOIN words w ON contains(k.strain, w.master_strain)"""
 
 
+def _keys_between(text: Column, separators: str) -> Column:
+    """The matching keys of the pieces of ``text`` between ``separators``.
+
+    Lower-casing never creates or removes a separator, so normalising the
+    whole text once (keeping the separators) and then splitting gives
+    exactly the keys of the pieces, with one regular expression per text
+    instead of one per piece.
+    """
+    kept = F.regexp_replace(F.lower(text), f"[^a-z0-9{separators}]", "")
+    return F.split(kept, f"[{separators}]+")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than there are cores.
+
+    Tables of many files already arrive in many partitions and are left
+    alone; a table stored as one large file would otherwise put all the text
+    work into a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def document_sentences(documents: DataFrame) -> DataFrame:
     """Distinct keys of 1 to 60 characters of the pieces between '.' and newlines."""
-    pieces = documents.where(F.col("text").isNotNull()).select(
-        F.explode(F.split("text", "[.\n]")).alias("piece")
-    )
-    keys = pieces.select(name_key("piece").alias("strain"))
+    texts = documents.where(F.col("text").isNotNull())
+    keys = texts.select(F.explode(_keys_between(F.col("text"), ".\n")).alias("strain"))
     return keys.where(F.length("strain").between(1, 60)).distinct()
 
 
 def document_words(documents: DataFrame, size: int = DOCUMENT_DICTIONARY_SIZE) -> DataFrame:
     """The first ``size`` distinct 6-to-12-character word keys by MD5 order.
 
-    Keeping the first ``size`` by hash is the feature: a fixed-size,
-    reproducible pseudo-random dictionary.  The top-k runs as a per-partition
-    top-k followed by one merge of ``size`` rows per partition.
+    Words are the pieces between runs of white space.  Keeping the first
+    ``size`` by hash is the feature: a fixed-size, reproducible pseudo-random
+    dictionary.  The top-k runs as a per-partition top-k followed by one merge
+    of ``size`` rows per partition.
     """
-    words = documents.where(F.col("text").isNotNull()).select(
-        F.explode(F.split("text", r"\s+")).alias("word")
-    )
-    keys = words.select(name_key("word").alias("master_strain")).where(
-        F.length("master_strain").between(6, 12)
-    ).distinct()
-    return keys.orderBy(F.md5("master_strain")).limit(size)
+    texts = documents.where(F.col("text").isNotNull())
+    keys = texts.select(F.explode(_keys_between(F.col("text"), "\\s")).alias("master_strain"))
+    words = keys.where(F.length("master_strain").between(6, 12)).distinct()
+    return words.orderBy(F.md5("master_strain")).limit(size)
 
 
 def document_term_containment(spark: SparkSession, folder: str) -> DataFrame:
-    """Which dictionary words each normalised document sentence contains."""
-    documents = read_table(spark, folder, "documents", ["text"])
-    return containment_join(document_sentences(documents), document_words(documents))
+    """Which dictionary words each normalised document sentence contains.
+
+    The 5000-word dictionary is checkpointed: the containment join reads it
+    for its size check and again for the join, and recomputing it would
+    re-scan every document.
+    """
+    documents = spread_for_cpu(read_table(spark, folder, "documents", ["text"]))
+    words = document_words(documents).checkpoint()
+    return containment_join(document_sentences(documents), words)
 
 
 DOCUMENT_TERM_CONTAINMENT_SQL = f"""
