@@ -397,3 +397,82 @@ WITH products AS (
 entries AS (SELECT DISTINCT strain AS master_strain FROM master_strains WHERE strain IS NOT NULL)
 SELECT p.product_id, p.key, coalesce(e.master_strain, '') AS master_strain
 FROM products p LEFT JOIN entries e ON contains(p.key, e.master_strain)"""
+
+
+def master_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each dictionary name tags: vocabulary keys and source rows.
+
+    Rows are counted per key first (a partial aggregate per scan task), so
+    the join with the matches moves one row per key, not one per listing.
+    """
+    ctx = MatchContext(spark, folder)
+    keyed = ctx.keyed_sources().where(F.col("strain").isNotNull() & (F.col("key") != ""))
+    rows_per_key = keyed.groupBy(F.col("key").alias("strain")).agg(F.count(F.lit(1)).alias("n"))
+    entries = _distinct_entries(ctx.masters())
+    hits = containment_join(rows_per_key.select("strain"), entries)
+    return hits.join(rows_per_key, "strain").groupBy("master_strain").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.sum("n").cast("bigint").alias("n_rows")
+    )
+
+
+MASTER_USAGE_SQL = f"""
+WITH keyed AS (
+  SELECT {_KEY_SQL.format(c='strain')} AS key FROM retail_menu WHERE strain IS NOT NULL
+  UNION ALL SELECT {_KEY_SQL.format(c='strain')} FROM retail_archive WHERE strain IS NOT NULL
+  UNION ALL SELECT {_KEY_SQL.format(c='strain')} FROM product_catalog WHERE strain IS NOT NULL),
+per_key AS (SELECT key, count(*) AS n FROM keyed WHERE key <> '' GROUP BY key),
+entries AS (SELECT DISTINCT strain AS master_strain FROM master_strains WHERE strain IS NOT NULL)
+SELECT e.master_strain, count(*) AS n_keys, sum(p.n)::BIGINT AS n_rows
+FROM per_key p JOIN entries e ON contains(p.key, e.master_strain) GROUP BY e.master_strain"""
+
+
+def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows by what the lookup table says about their key.
+
+    ``matched``: some lookup row names a dictionary entry; ``erased``: no
+    entry but a null marker from a keys-only run; ``unmatched``: only ''
+    markers; ``unknown``: the key has no lookup row yet; ``dropped``: the
+    name is null or its key is ''.
+    """
+    ctx = MatchContext(spark, folder)
+    status_of_key = (
+        ctx.state()
+        .where(F.col("strain").isNotNull())
+        .groupBy(F.col("strain").alias("key"))
+        .agg(
+            F.max((F.col("master_strain") != "").cast("int")).alias("has_entry"),
+            F.max(F.col("master_strain").isNull().cast("int")).alias("has_null"),
+        )
+        .select(
+            "key",
+            F.when(F.col("has_entry") == 1, "matched")
+            .when(F.col("has_null") == 1, "erased")
+            .otherwise("unmatched")
+            .alias("known"),
+        )
+    )
+    per_key = ctx.keyed_sources().groupBy("source", "key").agg(F.count(F.lit(1)).alias("n"))
+    status = (
+        F.when(F.col("key").isNull() | (F.col("key") == ""), "dropped")
+        .when(F.col("known").isNull(), "unknown")
+        .otherwise(F.col("known"))
+    )
+    tagged = per_key.join(status_of_key, "key", "left").select("source", status.alias("status"), "n")
+    return tagged.groupBy("source", "status").agg(F.sum("n").cast("bigint").alias("n_rows"))
+
+
+LOOKUP_COVERAGE_SQL = f"""
+WITH keyed AS (
+  SELECT 'retail_menu' AS source, {_KEY_SQL.format(c='strain')} AS key FROM retail_menu
+  UNION ALL SELECT 'retail_archive', {_KEY_SQL.format(c='strain')} FROM retail_archive
+  UNION ALL SELECT 'product_catalog', {_KEY_SQL.format(c='strain')} FROM product_catalog),
+known AS (
+  SELECT strain AS key, CASE
+    WHEN max(CASE WHEN master_strain <> '' THEN 1 ELSE 0 END) = 1 THEN 'matched'
+    WHEN max(CASE WHEN master_strain IS NULL THEN 1 ELSE 0 END) = 1 THEN 'erased'
+    ELSE 'unmatched' END AS status
+  FROM strain_matches WHERE strain IS NOT NULL GROUP BY strain)
+SELECT source, CASE WHEN k.key IS NULL OR k.key = '' THEN 'dropped'
+                    WHEN s.status IS NULL THEN 'unknown' ELSE s.status END AS status,
+       count(*) AS n_rows
+FROM keyed k LEFT JOIN known s ON s.key = k.key GROUP BY ALL"""

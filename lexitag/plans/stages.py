@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from lexitag.functions.normalize import lower_name, name_key
 from lexitag.functions.normalize import strip_non_alnum as keep_ascii_alnum
-from lexitag.operators.containment import master_names, unmatched_names
+from lexitag.operators.containment import candidate_pairs, master_names, unmatched_names
 from lexitag.operators.containment import match_positions as add_positions
-from lexitag.operators.state import collapse_to_keys
 from lexitag.operators.vocabulary import distinct_per_source, nonempty_keys
 from lexitag.plans.context import MatchContext
 from lexitag.sources.schemas import SOURCE_TABLES
@@ -218,12 +217,6 @@ SELECT strain, CAST(NULL AS VARCHAR) AS master_strain FROM seen
 UNION ALL SELECT * FROM delta"""
 
 
-def keys_only_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The table a keys-only run would publish, without publishing it."""
-    ctx = MatchContext(spark, folder)
-    return collapse_to_keys(ctx.state()).unionByName(ctx.delta())
-
-
 def lowercase_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw name with its full Unicode lower-casing."""
     return MatchContext(spark, folder).raw_names().withColumn("lowered", lower_name("strain"))
@@ -268,3 +261,13 @@ RAW_NAME_KEYS_SQL = " UNION ALL ".join(
     f"FROM {t} WHERE strain IS NOT NULL"
     for t in SOURCE_TABLES
 )
+
+
+def index_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of pending key and dictionary entry the substring index tests.
+
+    Every true match is among them; the pairs that fail the containment test
+    show how selective the index is for this dictionary.
+    """
+    ctx = MatchContext(spark, folder)
+    return candidate_pairs(ctx.pending(), ctx.masters(), gram_length=ctx.options.gram_length)

@@ -73,3 +73,10 @@ def test_document_words_are_the_first_by_md5(spark):
     words = [r.master_strain for r in shared_tables.document_words(docs, 50).collect()]
     assert len(words) == 50
     assert all(6 <= len(w) <= 12 and re.fullmatch("[a-z0-9]+", w) for w in words)
+
+
+def test_index_candidates_hold_every_match(spark):
+    path = data_dir("sf0.01")
+    hits = duckdb_bag(path, stages.CONTAINMENT_MATCHES_SQL)
+    candidates = spark_bag(stages.index_candidate_pairs(spark, path))
+    assert not (hits - candidates)
