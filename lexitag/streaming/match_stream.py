@@ -21,7 +21,7 @@ from lexitag.operators.vocabulary import build_vocabulary
 from lexitag.plans.incremental import MatchOptions, match_rows
 from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable
 from lexitag.sources.schemas import SCHEMAS
-from lexitag.sources.tables import table_path
+from lexitag.sources.tables import is_directory, table_path
 
 
 def read_table_stream(
@@ -33,13 +33,10 @@ def read_table_stream(
     one file is picked out of its folder with a file-name filter.
     """
     path = table_path(folder, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fs.getFileStatus(hpath).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

@@ -16,6 +16,7 @@ from lexitag.plans.incremental import (
 )
 from lexitag.sources import LookupTable
 
+# Names, dictionary and lookup rows below are made up for the test.
 RETAIL = ["Blue Dream", "blue dream", "OG Kush #18", "Sour Diesel", "Sour Diesel"]
 HISTORICAL = ["BLUE-DREAM!", "Blue Dream x OG Kush", "***", "Sour Diesel"]
 PRODUCT = ["Crème Brûlée", "Frog Kush", "  Mystery 7 ", "", None]

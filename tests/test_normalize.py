@@ -14,6 +14,7 @@ def py_key(s: str) -> str:
     return re.sub("[^a-zA-Z0-9]", "", s.lower())
 
 
+# Raw names made up for the test, with deliberately messy spellings.
 EDGE_NAMES = [
     "Blue Dream",
     "BLUE-DREAM!",
