@@ -22,7 +22,6 @@ from lexitag.operators.vocabulary import (
     nonempty_keys,
     union_sources,
     vocabulary_of,
-    with_key,
 )
 
 __all__ = [
@@ -43,5 +42,4 @@ __all__ = [
     "union_sources",
     "unmatched_names",
     "vocabulary_of",
-    "with_key",
 ]

@@ -33,11 +33,6 @@ def distinct_per_source(frames: Mapping[str, DataFrame], column: str = "strain")
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_key(df: DataFrame, column: str = "strain", key: str = "key") -> DataFrame:
-    """Add the matching key of ``column`` as ``key``."""
-    return df.withColumn(key, name_key(F.col(column)))
-
-
 def nonempty_keys(raw: DataFrame, column: str = "strain") -> DataFrame:
     """One key per input row whose key is not empty; nulls are dropped.
 

@@ -28,9 +28,9 @@ def dropped_raw_names(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per source and dropped value with the number of rows holding it.
     """
-    rows = MatchContext(spark, folder).keyed_sources()
-    dropped = rows.where(F.col("strain").isNull() | (F.col("key") == ""))
-    return dropped.groupBy("source", "strain").agg(F.count(F.lit(1)).alias("n_rows"))
+    spellings = MatchContext(spark, folder).spelling_counts()
+    dropped = spellings.where(F.col("strain").isNull() | (F.col("key") == ""))
+    return dropped.select("source", "strain", "n_rows")
 
 
 DROPPED_RAW_NAMES_SQL = " UNION ALL ".join(
@@ -43,13 +43,14 @@ DROPPED_RAW_NAMES_SQL = " UNION ALL ".join(
 def name_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that at least two distinct raw spellings collapse into.
 
-    Rows are first counted per raw spelling (a partial aggregate in every scan
-    task, so a hot spelling costs one row per task), then per key.
+    Rows are first counted per raw spelling and source, then per spelling
+    over all sources, then per key.
     """
-    rows = MatchContext(spark, folder).keyed_sources().where(F.col("strain").isNotNull())
-    per_spelling = rows.groupBy("strain", "key").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_spelling.where(F.col("key") != "").groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_rows")
+    spellings = MatchContext(spark, folder).spelling_counts()
+    kept = spellings.where(F.col("strain").isNotNull() & (F.col("key") != ""))
+    per_spelling = kept.groupBy("strain", "key").agg(F.sum("n_rows").alias("n"))
+    per_key = per_spelling.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_spellings"), F.sum("n").cast("bigint").alias("n_rows")
     )
     return per_key.where(F.col("n_spellings") >= 2)
 
@@ -314,7 +315,7 @@ FROM tagged GROUP BY strain, master_strain HAVING sum(i) <> sum(r)"""
 def misses_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Pending keys that match nothing, with the sources that offer them."""
     ctx = MatchContext(spark, folder)
-    keyed = ctx.keyed_sources().where(F.col("strain").isNotNull() & (F.col("key") != ""))
+    keyed = ctx.spelling_counts().where(F.col("strain").isNotNull() & (F.col("key") != ""))
     flags = keyed.groupBy(F.col("key").alias("strain")).agg(
         F.max((F.col("source") == "retail_menu").cast("int")).cast("boolean").alias("in_menu"),
         F.max((F.col("source") == "retail_archive").cast("int")).cast("boolean").alias("in_archive"),
@@ -402,12 +403,12 @@ FROM products p LEFT JOIN entries e ON contains(p.key, e.master_strain)"""
 def master_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How much each dictionary name tags: vocabulary keys and source rows.
 
-    Rows are counted per key first (a partial aggregate per scan task), so
-    the join with the matches moves one row per key, not one per listing.
+    Rows are counted per spelling and then per key before the match, so the
+    join with the matches moves one row per key, not one per listing.
     """
     ctx = MatchContext(spark, folder)
-    keyed = ctx.keyed_sources().where(F.col("strain").isNotNull() & (F.col("key") != ""))
-    rows_per_key = keyed.groupBy(F.col("key").alias("strain")).agg(F.count(F.lit(1)).alias("n"))
+    keyed = ctx.spelling_counts().where(F.col("strain").isNotNull() & (F.col("key") != ""))
+    rows_per_key = keyed.groupBy(F.col("key").alias("strain")).agg(F.sum("n_rows").alias("n"))
     entries = _distinct_entries(ctx.masters())
     hits = containment_join(rows_per_key.select("strain"), entries)
     return hits.join(rows_per_key, "strain").groupBy("master_strain").agg(
@@ -451,7 +452,7 @@ def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
             .alias("known"),
         )
     )
-    per_key = ctx.keyed_sources().groupBy("source", "key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = ctx.spelling_counts().groupBy("source", "key").agg(F.sum("n_rows").alias("n"))
     status = (
         F.when(F.col("key").isNull() | (F.col("key") == ""), "dropped")
         .when(F.col("known").isNull(), "unknown")

@@ -85,10 +85,18 @@ class MatchContext:
         """Matches plus ``(key, '')`` misses of ``names`` (default: pending)."""
         return match_rows(self.pending() if names is None else names, self.masters(), self.options)
 
-    def keyed_sources(self) -> DataFrame:
-        """``(source, strain, key)`` for every source row, nulls included."""
+    def spelling_counts(self) -> DataFrame:
+        """``(source, strain, key, n_rows)``: rows per raw spelling of each source.
+
+        Rows are counted per spelling first, with a partial aggregate in every
+        scan task, so a spelling that fills a third of a table costs one row
+        per task, and the regular expression of the key then runs once per
+        distinct spelling instead of once per row.  Null spellings are kept.
+        """
         frames = [
-            df.select(F.lit(name).alias("source"), "strain")
+            df.groupBy("strain").agg(F.count(F.lit(1)).alias("n_rows")).select(
+                F.lit(name).alias("source"), "strain", "n_rows"
+            )
             for name, df in self.source_frames().items()
         ]
         out = frames[0]

@@ -81,6 +81,7 @@ def match_new_names(
     options: MatchOptions = MatchOptions(),
     max_attempts: int = 8,
     before_commit: Callable[[], None] | None = None,
+    max_parts: int | None = 64,
 ) -> RunResult:
     """Run one incremental match of ``raw_names`` against ``table``.
 
@@ -94,6 +95,9 @@ def match_new_names(
     ``rewrite=True`` writes the whole merged table into one new folder
     instead.  ``history="keys_only"`` reproduces the original job, which
     collapses every earlier row to ``(name, null)``; it always rewrites.
+    Once appends leave more than ``max_parts`` data folders, the run
+    compacts the table into one; a compaction that loses a race to another
+    writer is left to the next run.
     """
     if history not in ("preserve", "keys_only"):
         raise ValueError(f"unknown history mode {history!r}")
@@ -117,6 +121,11 @@ def match_new_names(
                 snap = table.commit(base, merged, "replace", before_commit=before_commit)
         except ConcurrentCommitError:
             continue
+        if max_parts is not None and len(snap.parts) > max_parts:
+            try:
+                snap = table.compact()
+            except ConcurrentCommitError:
+                pass
         return RunResult(True, snap, n_pending, attempt)
     raise ConcurrentCommitError(f"gave up after {max_attempts} conflicting commits on {table.root}")
 

@@ -37,12 +37,16 @@ def utc_date(ts: Column) -> Column:
 def first_appearance(rows: DataFrame, step: Column) -> DataFrame:
     """``(strain, step)``: each non-empty key with the first step it appears in.
 
-    The minimum is taken with a partial aggregate in every scan task, so a
-    name that fills a third of the rows costs one row per task.
+    The first step is taken per raw spelling first, with a partial aggregate
+    in every scan task, so a name that fills a third of the rows costs one
+    row per task, and the key is computed once per spelling, not per row.
     """
-    keyed = rows.where(F.col("strain").isNotNull()).select(
-        name_key("strain").alias("strain"), step.alias("step")
+    per_spelling = (
+        rows.where(F.col("strain").isNotNull())
+        .groupBy("strain")
+        .agg(F.min(step).alias("step"))
     )
+    keyed = per_spelling.select(name_key("strain").alias("strain"), "step")
     return keyed.where(F.col("strain") != "").groupBy("strain").agg(F.min("step").alias("step"))
 
 

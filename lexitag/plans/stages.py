@@ -17,6 +17,8 @@ from lexitag.functions.normalize import lower_name, name_key
 from lexitag.functions.normalize import strip_non_alnum as keep_ascii_alnum
 from lexitag.operators.containment import candidate_pairs, master_names, unmatched_names
 from lexitag.operators.containment import match_positions as add_positions
+from lexitag.operators.containment import tag_unmatched as mark_unmatched
+from lexitag.operators.state import union_missing_columns as stack_missing_columns
 from lexitag.operators.vocabulary import distinct_per_source, nonempty_keys
 from lexitag.plans.context import MatchContext
 from lexitag.sources.schemas import SOURCE_TABLES
@@ -81,7 +83,7 @@ def pending_misses(ctx: MatchContext) -> DataFrame:
 
 def tag_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Pending keys that contain no dictionary entry, marked with ''."""
-    return pending_misses(MatchContext(spark, folder)).withColumn("master_strain", F.lit(""))
+    return mark_unmatched(pending_misses(MatchContext(spark, folder)))
 
 
 TAG_UNMATCHED_SQL = MATCH_STAGES_SQL + "SELECT strain, '' AS master_strain FROM misses"
@@ -209,7 +211,7 @@ UNION_HITS_MISSES_SQL = MATCH_STAGES_SQL + "SELECT * FROM delta"
 def union_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Handled names with a null entry, stacked on the run's new rows."""
     ctx = MatchContext(spark, folder)
-    return ctx.seen().unionByName(ctx.delta(), allowMissingColumns=True)
+    return stack_missing_columns(ctx.seen(), ctx.delta())
 
 
 UNION_MISSING_COLUMNS_SQL = MATCH_STAGES_SQL + """

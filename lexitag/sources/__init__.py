@@ -8,7 +8,6 @@ from lexitag.sources.tables import (
     read_table_or_empty,
     source_names,
     table_path,
-    tagged_source_names,
 )
 
 __all__ = [
@@ -23,5 +22,4 @@ __all__ = [
     "read_table_or_empty",
     "source_names",
     "table_path",
-    "tagged_source_names",
 ]

@@ -84,20 +84,3 @@ def source_names(
 ) -> dict[str, DataFrame]:
     """The raw name column of each source table, keyed by table name."""
     return {s: read_table(spark, folder, s, [column]) for s in sources}
-
-
-def tagged_source_names(
-    spark: SparkSession,
-    folder: str,
-    sources: Iterable[str] = SOURCE_TABLES,
-    column: str = "strain",
-) -> DataFrame:
-    """All source rows as ``(source, strain)``, one union over pruned scans."""
-    frames = [
-        df.select(F.lit(name).alias("source"), F.col(column).alias("strain"))
-        for name, df in source_names(spark, folder, sources, column).items()
-    ]
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out

@@ -156,3 +156,13 @@ def test_rebuild_replaces_existing_table(spark, scratch):
     assert ("retired", "") not in got
     assert got[("ogkush18", "kush")] == 2 and got[("ogkush18", "ogkush")] == 1
     assert os.path.isdir(f"{scratch}/lookup/_log")
+
+
+def test_appends_compact_past_the_folder_limit(spark, scratch):
+    table = seeded(spark, scratch)
+    match_new_names(table, names(spark, RETAIL), lambda: names(spark, MASTER), max_parts=1)
+    snap = table.snapshot()
+    assert len(snap.parts) == 1
+    match_new_names(table, raw(spark), lambda: names(spark, MASTER), max_parts=1)
+    assert bag(table.read()) == Counter(STATE + DELTA)
+    assert len(table.snapshot().parts) == 1
