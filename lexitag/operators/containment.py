@@ -21,7 +21,8 @@ An entry that occurs in a name has its prefix in the name, so no match is
 lost; each entry has one key and each name's substrings are distinct, so no
 pair is produced twice.  The entry side is broadcast only after a bounded
 row count proves it small; otherwise both sides are shuffled on the
-substring and adaptive execution splits hot substrings.
+substring plus a salt, so a substring that occurs in a large share of all
+names is split over many tasks.
 """
 
 from __future__ import annotations
@@ -34,8 +35,11 @@ from lexitag.functions.normalize import match_position
 DEFAULT_GRAM_LENGTH = 5
 # Entry rows above which the entry side is shuffled rather than broadcast.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Salts of the shuffled index: a hot substring is split this many ways.
+DEFAULT_SKEW_SALTS = 16
 
 _GRAM = "_gram"
+_SALT = "_salt"
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
@@ -102,6 +106,7 @@ def candidate_pairs(
     gram_length: int = DEFAULT_GRAM_LENGTH,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     partitions: int | None = None,
+    skew_salts: int = DEFAULT_SKEW_SALTS,
 ) -> DataFrame:
     """Pairs that share an entry's key substring, before the containment test.
 
@@ -122,8 +127,15 @@ def candidate_pairs(
     exploded = keyed_names.select(
         F.col(name_col), F.explode(_grams_of(F.col(name_col), lengths)).alias(_GRAM)
     )
-    right = F.broadcast(index) if n_entries <= broadcast_max_rows else index
-    return exploded.join(right, _GRAM).select(name_col, master_col)
+    if n_entries <= broadcast_max_rows:
+        return exploded.join(F.broadcast(index), _GRAM).select(name_col, master_col)
+    # Too large to broadcast: shuffle both sides on (gram, salt).  Every entry
+    # is copied to each salt and every name takes one salt by hash, so each
+    # pair still meets exactly once while a substring found in a third of
+    # all names is split over ``skew_salts`` tasks.
+    salted_index = index.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(skew_salts - 1))))
+    salted_names = exploded.withColumn(_SALT, F.pmod(F.xxhash64(F.col(name_col)), F.lit(skew_salts)))
+    return salted_names.join(salted_index, [_GRAM, _SALT]).select(name_col, master_col)
 
 
 def containment_join(
@@ -138,6 +150,7 @@ def containment_join(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     partitions: int | None = None,
     no_match: str = "",
+    skew_salts: int = DEFAULT_SKEW_SALTS,
 ) -> DataFrame:
     """Pair every name with every dictionary entry it contains.
 
@@ -164,6 +177,7 @@ def containment_join(
             gram_length=gram_length,
             broadcast_max_rows=broadcast_max_rows,
             partitions=partitions,
+            skew_salts=skew_salts,
         )
         hits = pairs.where(contained)
         spread_names = _spread(names.select(name_col), name_col, partitions)

@@ -50,10 +50,12 @@ def test_edge_cases_all_strategies(spark):
             assert run(spark, names, masters, how=how, strategy="nested_loop") == want
 
 
-def test_shuffled_index_when_not_broadcast(spark):
-    names, masters = CASES[0]
-    want = brute(names, masters, "left")
-    assert run(spark, names, masters, how="left", broadcast_max_rows=1) == want
+def test_shuffled_salted_index_when_not_broadcast(spark):
+    for names, masters in CASES:
+        want = brute(names, masters, "left")
+        for salts in (1, 3):
+            got = run(spark, names, masters, how="left", broadcast_max_rows=0, skew_salts=salts)
+            assert got == want, (names, masters, salts)
 
 
 alphabet = st.sampled_from("abc%_")
