@@ -58,11 +58,12 @@ def append_batch_matches(
         if done is not None and int(done) >= batch_id:
             return False
         pending = pending_names(build_vocabulary(batch.select("strain")), snap.frame()).persist()
+        txn = (application, str(batch_id))
         try:
-            parts = []
-            if not pending.isEmpty():
-                parts.append(table.write_part(match_rows(pending, masters, options)))
-            table.commit_parts(snap, parts, "append", txn=(application, str(batch_id)))
+            if pending.isEmpty():
+                table.commit_parts(snap, [], "append", txn=txn)
+            else:
+                table.commit(snap, match_rows(pending, masters, options), "append", txn=txn)
             return True
         except ConcurrentCommitError:
             continue

@@ -79,9 +79,8 @@ def start_new_names_stream(
             done = snap.last_txn(app)
             if done is not None and int(done) >= batch_id:
                 return
-            part = partials.write_part(batch_partials(batch))
             try:
-                partials.commit_parts(snap, [part], "append", txn=(app, str(batch_id)))
+                partials.commit(snap, batch_partials(batch), "append", txn=(app, str(batch_id)))
                 return
             except ConcurrentCommitError:
                 continue
