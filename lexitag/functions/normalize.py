@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters a matching key never holds: anything but ASCII letters and digits.
-NON_KEY_CHARS = "[^a-zA-Z0-9]"
+# Characters a name keeps when stripped: ASCII letters and digits.
+NON_ALNUM_CHARS = "[^a-zA-Z0-9]"
+# Characters a lower-cased name keeps in its key.  Lower-casing leaves no
+# A-Z behind, so this equals NON_ALNUM_CHARS there, and Java's regex engine
+# runs this class several times faster.
+NON_KEY_CHARS = "[^a-z0-9]"
 
 # A value made only of characters that can appear inside a matching key.
 KEY_CHARS_PATTERN = "^[a-z0-9]*$"
@@ -33,7 +37,7 @@ def lower_name(c: Column | str) -> Column:
 
 def strip_non_alnum(c: Column | str) -> Column:
     """Delete every character that is not A-Z, a-z or 0-9, keeping case."""
-    return F.regexp_replace(_col(c), NON_KEY_CHARS, "")
+    return F.regexp_replace(_col(c), NON_ALNUM_CHARS, "")
 
 
 def name_key(c: Column | str) -> Column:
@@ -41,8 +45,11 @@ def name_key(c: Column | str) -> Column:
 
     Normalising a key again leaves it unchanged.  A name made only of junk
     gives '' and null gives null; callers decide whether to drop those.
+    The regular expression is the expensive part: apply this to distinct
+    spellings rather than to every row (see
+    :func:`lexitag.operators.vocabulary.key_of_counted`).
     """
-    return strip_non_alnum(lower_name(c))
+    return F.regexp_replace(lower_name(c), NON_KEY_CHARS, "")
 
 
 def is_key_shaped(c: Column | str) -> Column:

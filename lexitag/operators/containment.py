@@ -197,10 +197,11 @@ def _with_misses(hits: DataFrame, names: DataFrame, name_col: str, master_col: s
     """Add one ``(name, no_match)`` row for every name without a hit.
 
     Each name is stacked once with a null entry on its hits and the entries
-    are gathered per name; both inputs are already partitioned by name, so
-    this needs no shuffle, and the substring probe runs only once.  A name's
-    list holds only the entries it contains, so it is bounded by the
-    dictionary, not by the data.
+    are gathered per name, so the substring probe runs only once.  With a
+    broadcast index both inputs are already partitioned by name and this
+    needs no shuffle; with the shuffled index the hits move once by name.
+    A name's list holds only the entries it contains, so it is bounded by
+    the dictionary, not by the data.
     """
     entries = "_entries"
     stacked = hits.select(name_col, master_col).unionByName(

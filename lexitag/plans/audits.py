@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import containment_join, master_names
 from lexitag.operators.state import pending_names
+from lexitag.operators.vocabulary import count_spellings, key_of_counted
 from lexitag.plans.context import MatchContext
 from lexitag.plans.stages import MATCH_STAGES_SQL
 from lexitag.sources.tables import read_table
@@ -345,8 +346,8 @@ def listing_lookup_tags(spark: SparkSession, folder: str) -> DataFrame:
     ctx = MatchContext(spark, folder)
     menu = read_table(spark, folder, "retail_menu", ["listing_id", "strain"])
     listings = (
-        menu.where(F.col("strain").isNotNull())
-        .select("listing_id", name_key("strain").alias("key"))
+        count_spellings(menu.where(F.col("strain").isNotNull()), by=("listing_id",))
+        .select("listing_id", key_of_counted().alias("key"))
         .where(F.col("key") != "")
         .distinct()
     )

@@ -13,10 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import containment_join, master_names
 from lexitag.operators.state import pending_names, seen_names
-from lexitag.operators.vocabulary import build_vocabulary, union_sources
+from lexitag.operators.vocabulary import (
+    build_vocabulary,
+    count_spellings,
+    key_of_counted,
+    union_sources,
+)
 from lexitag.plans.incremental import MatchOptions, match_rows
 from lexitag.sources.schemas import LOOKUP_TABLE, MASTER_TABLE, SOURCE_TABLES
 from lexitag.sources.tables import read_table, read_table_or_empty, source_names
@@ -94,12 +98,12 @@ class MatchContext:
         distinct spelling instead of once per row.  Null spellings are kept.
         """
         frames = [
-            df.groupBy("strain").agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("source"), "strain", "n_rows"
+            count_spellings(df).select(
+                F.lit(name).alias("source"), "strain", "n_rows", key_of_counted().alias("key")
             )
             for name, df in self.source_frames().items()
         ]
         out = frames[0]
         for df in frames[1:]:
             out = out.unionByName(df)
-        return out.withColumn("key", name_key(F.col("strain")))
+        return out

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitag.functions.normalize import name_key
+from lexitag.operators.vocabulary import nonempty_keys
 from lexitag.plans.context import MatchContext
 
 # Relative standard deviation of the sketches; 1% keeps every estimate well
@@ -33,11 +33,9 @@ def approx_vocabulary_counts(spark: SparkSession, folder: str) -> DataFrame:
         ).select(F.lit(stage).alias("stage"), "n_estimate")
 
     def keys_of(df: DataFrame) -> DataFrame:
-        return (
-            df.where(F.col("strain").isNotNull())
-            .select(name_key("strain").alias("strain"))
-            .where(F.col("strain") != "")
-        )
+        # Keys of the distinct spellings: the sketch needs no exact distinct
+        # of keys, and the regular expression runs once per spelling.
+        return nonempty_keys(df)
 
     frames = ctx.source_frames()
     parts = [estimate(name, keys_of(df)) for name, df in frames.items()]

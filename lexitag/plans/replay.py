@@ -18,9 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import master_names
 from lexitag.operators.state import collapse_to_keys, pending_names
+from lexitag.operators.vocabulary import key_of_counted
 from lexitag.plans.incremental import MatchOptions, match_rows
 from lexitag.sources.lookup_store import LookupTable, Snapshot
 
@@ -44,9 +44,9 @@ def first_appearance(rows: DataFrame, step: Column) -> DataFrame:
     per_spelling = (
         rows.where(F.col("strain").isNotNull())
         .groupBy("strain")
-        .agg(F.min(step).alias("step"))
+        .agg(F.min(step).alias("step"), F.count(F.lit(1)).alias("n_rows"))
     )
-    keyed = per_spelling.select(name_key("strain").alias("strain"), "step")
+    keyed = per_spelling.select(key_of_counted().alias("strain"), "step")
     return keyed.where(F.col("strain") != "").groupBy("strain").agg(F.min("step").alias("step"))
 
 

@@ -1,8 +1,8 @@
 """Report names in the listing stream that the lookup table does not hold yet.
 
-The stream keys every listing row, drops keys the lookup table holds, and
-for each micro-batch appends one partial aggregate per (key, listing):
-earliest load time and row count.  The partials are committed with the batch
+Each micro-batch counts its rows per (listing, spelling), keys the
+spellings, drops keys the lookup table holds, and appends one partial
+aggregate per (key, listing): earliest load time and row count.  The partials are committed with the batch
 id, so replayed batches are skipped and nothing is counted twice.  The
 report merges the partials: earliest load, total rows, distinct listings.
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from lexitag.functions.normalize import name_key
+from lexitag.operators.vocabulary import key_of_counted
 from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable
 
 PARTIALS = StructType(
@@ -31,19 +31,26 @@ PARTIALS = StructType(
 )
 
 
-def unknown_name_rows(listings: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Listing rows whose non-empty key is not a name of ``lookup``."""
-    keyed = listings.where(F.col("strain").isNotNull()).select(
-        name_key("strain").alias("strain"), "listing_id", "loaded_at"
+def batch_partials(batch: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per (key, listing) of a batch whose key ``lookup`` lacks.
+
+    Rows are first counted per (listing, spelling), so the key is computed
+    once per spelling instead of once per row; empty keys and keys that the
+    lookup table holds are then dropped.
+    """
+    per_spelling = (
+        batch.where(F.col("strain").isNotNull())
+        .groupBy("listing_id", "strain")
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("n_rows"))
     )
+    keyed = per_spelling.select(
+        key_of_counted().alias("strain"), "listing_id", "first_loaded_at", "n_rows"
+    ).where(F.col("strain") != "")
     handled = lookup.select("strain").where(F.col("strain").isNotNull()).distinct()
-    return keyed.where(F.col("strain") != "").join(handled, "strain", "left_anti")
-
-
-def batch_partials(rows: DataFrame) -> DataFrame:
-    """One row per (key, listing) of a batch: earliest load and row count."""
-    return rows.groupBy("strain", "listing_id").agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("n_rows")
+    unknown = keyed.join(handled, "strain", "left_anti")
+    return unknown.groupBy("strain", "listing_id").agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
     )
 
 
@@ -80,14 +87,14 @@ def start_new_names_stream(
             if done is not None and int(done) >= batch_id:
                 return
             try:
-                partials.commit(snap, batch_partials(batch), "append", txn=(app, str(batch_id)))
+                partials.commit(snap, batch_partials(batch, lookup), "append", txn=(app, str(batch_id)))
                 return
             except ConcurrentCommitError:
                 continue
         raise ConcurrentCommitError(f"batch {batch_id} kept conflicting on {partials.root}")
 
     writer = (
-        unknown_name_rows(listings, lookup)
+        listings.select("listing_id", "strain", "loaded_at")
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_location)
     )

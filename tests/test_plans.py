@@ -33,3 +33,52 @@ def test_scans_read_only_the_name_column(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<strain:string>" in plan or "struct<strain:string>" in plan
     assert "listing_id" not in plan and "unit_price" not in plan
+
+
+SPELLING_FIRST = [
+    stages.normalize_vocabulary,
+    stages.filter_nonempty,
+    stages.anti_join_seen,
+    stages.containment_left_join,
+    audits.name_spelling_variants,
+    audits.dropped_raw_names,
+    audits.misses_by_source,
+    audits.master_usage,
+    audits.lookup_coverage,
+    audits.listing_lookup_tags,
+    estimates.approx_vocabulary_counts,
+]
+
+
+def _regex_on_scan_rows(plan: str) -> bool:
+    """True if a regular expression runs between a scan and its first aggregate."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "FileScan" not in line and "Scan parquet" not in line:
+            continue
+        if "regexp_replace" in line:
+            return True
+        for above in reversed(lines[:i]):
+            if any(w in above for w in ("HashAggregate", "Exchange", "Union", "Join", "FileScan")):
+                break
+            if "regexp_replace" in above:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("query", SPELLING_FIRST, ids=[q.__name__ for q in SPELLING_FIRST])
+def test_names_are_keyed_per_spelling_not_per_row(spark, query):
+    df = query(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not _regex_on_scan_rows(plan)
+
+
+def test_per_row_keys_are_detected(spark):
+    from pyspark.sql import functions as F
+
+    from lexitag.functions import name_key
+    from lexitag.sources.tables import read_table
+
+    rows = read_table(spark, data_dir("sf0.001"), "retail_menu", ["strain"])
+    per_row = rows.select(name_key("strain").alias("k")).where(F.col("k") != "").distinct()
+    assert _regex_on_scan_rows(per_row._jdf.queryExecution().executedPlan().toString())
