@@ -79,7 +79,10 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.tables, table,
             history="keys_only" if args.keys_only else "preserve", rewrite=args.rewrite,
         )
-        out.update(published=result.published, version=result.snapshot.version, pending=result.pending)
+        out.update(
+            published=result.published, version=result.snapshot.version,
+            pending=result.pending, new_rows=result.new_rows,
+        )
     elif args.command == "rebuild":
         table = LookupTable(spark, args.lookup)
         out["version"] = incremental.rebuild_lookup_table(spark, args.tables, table).version

@@ -23,7 +23,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lexitag.operators.containment import (
     DEFAULT_BROADCAST_MAX_ROWS,
@@ -50,12 +51,17 @@ class MatchOptions:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What one run did."""
+    """What one run did.
+
+    ``new_rows`` counts the rows the run added (matches plus '' markers); it
+    is observed while the rows are written, so it costs no extra pass.
+    """
 
     published: bool
     snapshot: Snapshot
     pending: int
     attempts: int
+    new_rows: int = 0
 
 
 def match_rows(names: DataFrame, masters: DataFrame, options: MatchOptions = MatchOptions()) -> DataFrame:
@@ -111,7 +117,10 @@ def match_new_names(
         n_pending = pending.count()
         if n_pending == 0:
             return RunResult(False, base, 0, attempt)
-        delta = match_rows(pending, master_names(read_masters()), options)
+        observed = Observation(f"new-rows-{attempt}")
+        delta = match_rows(pending, master_names(read_masters()), options).observe(
+            observed, F.count(F.lit(1)).alias("rows")
+        )
         try:
             if history == "preserve" and not rewrite:
                 snap = table.commit(base, delta, "append", before_commit=before_commit)
@@ -126,7 +135,7 @@ def match_new_names(
                 snap = table.compact()
             except ConcurrentCommitError:
                 pass
-        return RunResult(True, snap, n_pending, attempt)
+        return RunResult(True, snap, n_pending, attempt, int(observed.get["rows"]))
     raise ConcurrentCommitError(f"gave up after {max_attempts} conflicting commits on {table.root}")
 
 

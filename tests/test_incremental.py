@@ -58,7 +58,7 @@ def test_vocabulary(spark):
 def test_golden_run_preserve(spark, scratch, rewrite):
     table = seeded(spark, scratch)
     res = match_new_names(table, raw(spark), lambda: names(spark, MASTER), rewrite=rewrite)
-    assert res.published and res.pending == 6
+    assert res.published and res.pending == 6 and res.new_rows == len(DELTA)
     assert bag(table.read()) == Counter(STATE + DELTA)
     # Nothing is pending the second time: no read of the dictionary, no write.
     def no_dictionary():
