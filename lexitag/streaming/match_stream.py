@@ -50,8 +50,13 @@ def append_batch_matches(
     application: str,
     options: MatchOptions = MatchOptions(),
     max_attempts: int = 8,
+    max_parts: int | None = 64,
 ) -> bool:
-    """Append the matches of one batch's new keys; False if already committed."""
+    """Append the matches of one batch's new keys; False if already committed.
+
+    Once the appends leave more than ``max_parts`` data folders the table is
+    compacted, so a long-running stream keeps reads cheap.
+    """
     for _ in range(max_attempts):
         snap = table.snapshot()
         done = snap.last_txn(application)
@@ -61,14 +66,19 @@ def append_batch_matches(
         txn = (application, str(batch_id))
         try:
             if pending.isEmpty():
-                table.commit_parts(snap, [], "append", txn=txn)
+                snap = table.commit_parts(snap, [], "append", txn=txn)
             else:
-                table.commit(snap, match_rows(pending, masters, options), "append", txn=txn)
-            return True
+                snap = table.commit(snap, match_rows(pending, masters, options), "append", txn=txn)
         except ConcurrentCommitError:
             continue
         finally:
             pending.unpersist()
+        if max_parts is not None and len(snap.parts) > max_parts:
+            try:
+                table.compact()
+            except ConcurrentCommitError:
+                pass
+        return True
     raise ConcurrentCommitError(f"batch {batch_id} kept conflicting on {table.root}")
 
 

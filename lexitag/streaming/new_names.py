@@ -73,10 +73,13 @@ def start_new_names_stream(
     available_now: bool = False,
     processing_time: str | None = None,
     max_attempts: int = 8,
+    max_parts: int | None = 64,
 ) -> StreamingQuery:
     """Start the stream that keeps the partials of unknown names in ``partials``.
 
     ``partials`` must be a table created with the :data:`PARTIALS` schema.
+    Once the batches leave more than ``max_parts`` data folders the partials
+    are compacted into one.
     """
     app = application or f"stream:{checkpoint_location}"
 
@@ -87,10 +90,17 @@ def start_new_names_stream(
             if done is not None and int(done) >= batch_id:
                 return
             try:
-                partials.commit(snap, batch_partials(batch, lookup), "append", txn=(app, str(batch_id)))
-                return
+                snap = partials.commit(
+                    snap, batch_partials(batch, lookup), "append", txn=(app, str(batch_id))
+                )
             except ConcurrentCommitError:
                 continue
+            if max_parts is not None and len(snap.parts) > max_parts:
+                try:
+                    partials.compact()
+                except ConcurrentCommitError:
+                    pass
+            return
         raise ConcurrentCommitError(f"batch {batch_id} kept conflicting on {partials.root}")
 
     writer = (
