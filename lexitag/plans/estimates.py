@@ -17,34 +17,48 @@ from pyspark.sql import functions as F
 from lexitag.operators.vocabulary import nonempty_keys
 from lexitag.plans.context import MatchContext
 
-# Relative standard deviation of the sketches; 1% keeps every estimate well
-# inside a 5% tolerance.
-SKETCH_RSD = 0.01
+# Relative standard deviation of the sketches.  1.5% (8,192 registers, a
+# standard error of about 1.15%) keeps estimates inside a 5% tolerance with a
+# margin of about four standard deviations, with half the registers (and
+# merge work) that 1% would need.
+SKETCH_RSD = 0.015
 REVIEW_SAMPLE_SIZE = 1000
 
 
 def approx_vocabulary_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct keys per source, over all sources, and pending."""
-    ctx = MatchContext(spark, folder)
-
-    def estimate(stage: str, keys: DataFrame) -> DataFrame:
-        return keys.agg(
-            F.approx_count_distinct("strain", SKETCH_RSD).cast("double").alias("n_estimate")
-        ).select(F.lit(stage).alias("stage"), "n_estimate")
-
-    def keys_of(df: DataFrame) -> DataFrame:
-        # Keys of the distinct spellings: the sketch needs no exact distinct
-        # of keys, and the regular expression runs once per spelling.
-        return nonempty_keys(df)
+    """Estimated distinct keys per source, over all sources, and pending.
 
+    One pass: the distinct spellings of each source are keyed, flagged when
+    the lookup table already holds the key (one left join against its
+    distinct names), and a single aggregate then fills five sketches,
+    one per stage; nulls are ignored by the sketches.
+    """
+    ctx = MatchContext(spark, folder)
     frames = ctx.source_frames()
-    parts = [estimate(name, keys_of(df)) for name, df in frames.items()]
-    all_keys = reduce(DataFrame.unionByName, [keys_of(df) for df in frames.values()])
-    parts.append(estimate("vocabulary", all_keys))
-    # A set difference cannot be taken on sketches; the pending keys come from
-    # the distinct vocabulary (one shuffle of distinct keys, not of rows).
-    parts.append(estimate("pending", ctx.pending()))
-    return reduce(DataFrame.unionByName, parts)
+    keyed = reduce(
+        DataFrame.unionByName,
+        [nonempty_keys(df).select(F.lit(name).alias("source"), "strain") for name, df in frames.items()],
+    )
+    handled = (
+        ctx.state().select("strain").where(F.col("strain").isNotNull()).distinct()
+        .withColumn("_handled", F.lit(True))
+    )
+    flagged = keyed.join(handled, "strain", "left")
+    stages = list(frames) + ["vocabulary", "pending"]
+    sketches = [
+        F.approx_count_distinct(F.when(F.col("source") == name, F.col("strain")), SKETCH_RSD).alias(name)
+        for name in frames
+    ] + [
+        F.approx_count_distinct("strain", SKETCH_RSD).alias("vocabulary"),
+        F.approx_count_distinct(F.when(F.col("_handled").isNull(), F.col("strain")), SKETCH_RSD).alias(
+            "pending"
+        ),
+    ]
+    row = flagged.agg(*sketches)
+    rows = F.array(
+        *[F.struct(F.lit(n).alias("stage"), F.col(n).cast("double").alias("n_estimate")) for n in stages]
+    )
+    return row.select(F.explode(rows).alias("r")).select("r.stage", "r.n_estimate")
 
 
 def sample_match_review(spark: SparkSession, folder: str, size: int = REVIEW_SAMPLE_SIZE) -> DataFrame:
