@@ -237,3 +237,20 @@ def near_duplicate_groups(
         "fingerprint",
         F.when(F.col("component_id") != _NO_ID, F.col("component_id")).alias("component_id"),
     )
+
+
+def keep_one_of_each_group(
+    documents: DataFrame,
+    shingle_words: int = 3,
+    most_bits: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    Ids should be distinct: rows that share one stay or go together.  Rows
+    without an id stay.
+    """
+    groups = near_duplicate_groups(documents, shingle_words, most_bits, id_column, text_column)
+    others = groups.where(~F.col("component_id").eqNullSafe(F.col(id_column))).select(id_column).distinct()
+    return documents.join(others, id_column, "left_anti").select(documents.columns)

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitag.llm.chat_format import ChatCodec, format_chats, read_turns
+from lexitag.llm.decontamination import find_items
 from lexitag.llm.line_dedup import LineIndex
 from lexitag.llm.near_duplicates import near_duplicate_groups
 from lexitag.llm.ngram_model import BigramModel
 from lexitag.llm.piece_codec import encode_pieces
 from lexitag.llm.quality_rules import quality_report
+from lexitag.llm.repeated_passages import PassageIndex
 from lexitag.llm.secret_scan import KINDS, find_secrets
 from lexitag.llm.token_counts import count_tokens
 
@@ -128,3 +130,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def document_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or edited, with the item."""
+    return find_items(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 100 bytes that start earlier in the corpus."""
+    documents = read_documents(spark, folder)
+    removed = PassageIndex.build(documents).remove(documents)
+    return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
