@@ -150,20 +150,25 @@ def backfill_by_month(
     ascending order; each appends the matches of keys first seen in it.  The
     last committed month is recorded in the commit log, so a run that stops
     resumes after it without repeating or losing a month.
+
+    Rows can reach the archive late.  Keys of months that are already
+    committed join the first month of this run, or are appended on their own
+    if there is no new month.
     """
     base = table.snapshot()
     done = base.last_txn(application)
     firsts = first_appearance(archive, F.trunc("snapshot_date", "month"))
     new_keys = pending_names(firsts.select("strain"), base.frame()).join(firsts, "strain")
-    if done is not None:
-        new_keys = new_keys.where(F.col("step") > F.lit(done).cast("date"))
-    new_keys = new_keys.checkpoint()
     # One small row per calendar month, so collecting the list is bounded.
     month_col = F.trunc("snapshot_date", "month").alias("step")
     months = archive.select(month_col).where(F.col("step").isNotNull()).distinct()
     if done is not None:
         months = months.where(F.col("step") > F.lit(done).cast("date"))
     months = sorted(r.step for r in months.collect())
+    if done is not None:
+        earliest = F.lit(months[0] if months else done).cast("date")
+        new_keys = new_keys.withColumn("step", F.greatest("step", earliest))
+    new_keys = new_keys.checkpoint()
     counts = _step_counts(new_keys)
     with_rows = set(counts)
     staged = None
@@ -176,6 +181,8 @@ def backfill_by_month(
         if on_step is not None:
             on_step(label)
         snap = table.commit_parts(snap, parts, "append", txn=(application, label))
+    if not months and with_rows:
+        snap = table.commit_parts(snap, [f"{staged}/kind=match/step={done}"], "append")
     return snap
 
 

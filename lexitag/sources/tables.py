@@ -30,11 +30,17 @@ def read_table(
 ) -> DataFrame:
     """Read table ``name`` with its declared schema, optionally projecting.
 
-    A missing table or a column of the wrong type raises; callers that treat
-    a missing table as empty use :func:`read_table_or_empty`.
+    A missing table, an absent column or one of the wrong type raises; callers
+    that treat a missing table as empty use :func:`read_table_or_empty`.
     """
     declared = schema or SCHEMAS[name]
-    df = spark.read.schema(declared).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    # With a declared schema Spark reads an absent column as nulls.
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    absent = [column for column in columns or declared.names if column.lower() not in stored]
+    if absent:
+        raise ValueError(f"table {name} in {folder} has no column {', '.join(absent)}")
+    df = spark.read.schema(declared).parquet(path)
     return df.select(*columns) if columns else df
 
 

@@ -13,6 +13,8 @@ stays fixed for the run even if the table changes underneath.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,8 +26,12 @@ from lexitag.sources.schemas import SCHEMAS
 from lexitag.sources.tables import is_directory, table_path
 
 
+#: Data folders below this size are merged while a stream runs.
+SMALL_PART_BYTES = 128 << 20
+
+
 def read_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream with its declared schema.
 
@@ -54,8 +60,8 @@ def append_batch_matches(
 ) -> bool:
     """Append the matches of one batch's new keys; False if already committed.
 
-    Once the appends leave more than ``max_parts`` data folders the table is
-    compacted, so a long-running stream keeps reads cheap.
+    Once the appends leave more than ``max_parts`` data folders the small ones
+    are merged, so a long-running stream keeps reads cheap.
     """
     for _ in range(max_attempts):
         snap = table.snapshot()
@@ -75,7 +81,7 @@ def append_batch_matches(
             pending.unpersist()
         if max_parts is not None and len(snap.parts) > max_parts:
             try:
-                table.compact()
+                table.compact(small_bytes=SMALL_PART_BYTES)
             except ConcurrentCommitError:
                 pass
         return True
@@ -99,11 +105,16 @@ def start_match_stream(
     ``masters`` is a batch DataFrame of entries in ``master_strain``.
     ``available_now`` processes what has arrived and stops; otherwise the
     stream runs on ``processing_time`` (default: as fast as data arrives).
+
+    Committed batches are recorded under the id that Spark keeps in the
+    checkpoint.  A new checkpoint starts under a new id, so none of its batches
+    is taken for an earlier one.  ``application`` sets another name.
     """
-    app = application or f"stream:{checkpoint_location}"
+    query_id: Future[str] = Future()
     fixed = masters.select("master_strain").checkpoint()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        app = application or f"stream:{query_id.result()}"
         append_batch_matches(table, batch, batch_id, fixed, application=app, options=options)
 
     writer = (
@@ -115,4 +126,6 @@ def start_match_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query

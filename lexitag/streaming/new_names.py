@@ -13,6 +13,8 @@ watermark to evict state: the state is the partial table itself.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from lexitag.operators.vocabulary import key_of_counted
 from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable
+from lexitag.streaming.match_stream import SMALL_PART_BYTES
 
 PARTIALS = StructType(
     [
@@ -31,12 +34,11 @@ PARTIALS = StructType(
 )
 
 
-def batch_partials(batch: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per (key, listing) of a batch whose key ``lookup`` lacks.
+def batch_partials(batch: DataFrame) -> DataFrame:
+    """One row per (key, listing) of a batch.
 
     Rows are first counted per (listing, spelling), so the key is computed
-    once per spelling instead of once per row; empty keys and keys that the
-    lookup table holds are then dropped.
+    once per spelling instead of once per row; empty keys are then dropped.
     """
     per_spelling = (
         batch.where(F.col("strain").isNotNull())
@@ -46,9 +48,7 @@ def batch_partials(batch: DataFrame, lookup: DataFrame) -> DataFrame:
     keyed = per_spelling.select(
         key_of_counted().alias("strain"), "listing_id", "first_loaded_at", "n_rows"
     ).where(F.col("strain") != "")
-    handled = lookup.select("strain").where(F.col("strain").isNotNull()).distinct()
-    unknown = keyed.join(handled, "strain", "left_anti")
-    return unknown.groupBy("strain", "listing_id").agg(
+    return keyed.groupBy("strain", "listing_id").agg(
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
     )
@@ -65,7 +65,6 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 def start_new_names_stream(
     listings: DataFrame,
-    lookup: DataFrame,
     partials: LookupTable,
     checkpoint_location: str,
     *,
@@ -75,15 +74,16 @@ def start_new_names_stream(
     max_attempts: int = 8,
     max_parts: int | None = 64,
 ) -> StreamingQuery:
-    """Start the stream that keeps the partials of unknown names in ``partials``.
+    """Start the stream that keeps the partials of all names in ``partials``.
 
     ``partials`` must be a table created with the :data:`PARTIALS` schema.
-    Once the batches leave more than ``max_parts`` data folders the partials
-    are compacted into one.
+    Once the batches leave more than ``max_parts`` data folders the small ones
+    are merged.  Batches are recorded as in the match stream.
     """
-    app = application or f"stream:{checkpoint_location}"
+    query_id: Future[str] = Future()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        app = application or f"stream:{query_id.result()}"
         for _ in range(max_attempts):
             snap = partials.snapshot()
             done = snap.last_txn(app)
@@ -91,13 +91,13 @@ def start_new_names_stream(
                 return
             try:
                 snap = partials.commit(
-                    snap, batch_partials(batch, lookup), "append", txn=(app, str(batch_id))
+                    snap, batch_partials(batch), "append", txn=(app, str(batch_id))
                 )
             except ConcurrentCommitError:
                 continue
             if max_parts is not None and len(snap.parts) > max_parts:
                 try:
-                    partials.compact()
+                    partials.compact(small_bytes=SMALL_PART_BYTES)
                 except ConcurrentCommitError:
                     pass
             return
@@ -112,9 +112,12 @@ def start_new_names_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
-def new_names_report(partials: LookupTable) -> DataFrame:
-    """The current report from the committed partials."""
-    return merge_partials(partials.read())
+def new_names_report(partials: LookupTable, lookup: DataFrame) -> DataFrame:
+    """The current report: names that ``lookup`` lacks now, with whole counts."""
+    handled = lookup.select("strain").where(F.col("strain").isNotNull()).distinct()
+    return merge_partials(partials.read().join(handled, "strain", "left_anti"))
