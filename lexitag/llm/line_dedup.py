@@ -250,7 +250,7 @@ def _largest_documents(bits: int, shards: dict[int, str], first: np.ndarray, sec
     last = np.full(len(first), _NO_ID, np.int64)
     numbers = np.right_shift(first, np.uint64(64 - bits)) if bits else np.zeros(len(first), np.uint64)
     present, starts = np.unique(numbers, return_index=True)
-    for shard, start, end in zip(present.tolist(), starts, [*starts[1:], len(first)], strict=True):
+    for shard, start, end in zip(present.tolist(), starts, [*starts[1:], len(first)], strict=False):
         if shard in shards:
             marks = CuckooFilter(map_array(f"{shards[shard]}-filter.npy"))
             maybe = start + np.flatnonzero(marks.contains(first[start:end], second[start:end]))

@@ -1,26 +1,12 @@
-"""Where operators keep intermediate results."""
+"""Keep intermediate results in the folder that all executors share."""
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+from lexitag.sources.shared_folder import shared_folder
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share, from ``spark.checkpoint.dir``.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-            folder = tempfile.mkdtemp(prefix="lexitag-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+__all__ = ["keep", "shared_folder"]
 
 
 def keep(frame: DataFrame) -> DataFrame:

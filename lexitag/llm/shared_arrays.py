@@ -119,7 +119,7 @@ class SharedTable:
         first = self.first_row
         shards = np.right_shift(keys, np.uint64(64 - self.bits)) if self.bits else np.zeros(len(keys), np.uint64)
         present, starts = np.unique(shards, return_index=True)
-        for shard, start, end in zip(present.tolist(), starts, [*starts[1:], len(keys)], strict=True):
+        for shard, start, end in zip(present.tolist(), starts, [*starts[1:], len(keys)], strict=False):
             if shard not in self.rows:
                 continue
             known = map_array(f"{self.folder}/key-{shard}.npy")
