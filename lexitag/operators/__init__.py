@@ -3,7 +3,6 @@
 from lexitag.operators.containment import (
     candidate_pairs,
     containment_join,
-    fits_broadcast,
     master_names,
     match_positions,
     tag_unmatched,
@@ -30,7 +29,6 @@ __all__ = [
     "collapse_to_keys",
     "containment_join",
     "distinct_per_source",
-    "fits_broadcast",
     "master_names",
     "match_positions",
     "merge_state",

@@ -7,8 +7,8 @@ are used as stored, so a repeated entry repeats its rows, and a null entry
 matches nothing.  Every contained entry counts, not only the longest.
 
 Catalyst cannot turn ``contains`` into an equi-join, so a plain join becomes a
-nested loop that tests every key against every entry.  The default
-``"index"`` strategy turns the test into an equi-join on a short substring:
+nested loop that tests every key against every entry.  This
+module turns the test into an equi-join on a short substring:
 
 * every entry is keyed by its first ``k`` characters (an entry shorter than
   ``k`` is its own key, '' included);
@@ -19,10 +19,14 @@ nested loop that tests every key against every entry.  The default
 
 An entry that occurs in a name has its prefix in the name, so no match is
 lost; each entry has one key and each name's substrings are distinct, so no
-pair is produced twice.  The entry side is broadcast only after a bounded
-row count proves it small; otherwise both sides are shuffled on the
-substring plus a salt, so a substring that occurs in a large share of all
-names is split over many tasks.
+pair is produced twice.  The entry side is broadcast only if its counted rows
+and bytes prove it small; otherwise both sides are shuffled on the substring
+plus a salt, so a substring that occurs in a large share of all names is
+split over many tasks.
+
+To keep names without a match, every name also gets one key of its own that
+always joins.  Names therefore enter the plan once, and hits and misses come
+out of the same join.
 """
 
 from __future__ import annotations
@@ -35,20 +39,15 @@ from lexitag.functions.normalize import match_position
 DEFAULT_GRAM_LENGTH = 5
 # Entry rows above which the entry side is shuffled rather than broadcast.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Text of the entry side, in bytes, above which it is shuffled as well.
+BROADCAST_MAX_BYTES = 256 << 20
 # Salts of the shuffled index: a hot substring is split this many ways.
 DEFAULT_SKEW_SALTS = 16
 
 _GRAM = "_gram"
 _SALT = "_salt"
-
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check is cheap even
-    when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+# Keys that join every name once; several, so that no single key is hot.
+_OWN_KEYS = 1024
 
 
 def master_names(masters: DataFrame, column: str = "strain", alias: str = "master_strain") -> DataFrame:
@@ -59,18 +58,15 @@ def master_names(masters: DataFrame, column: str = "strain", alias: str = "maste
     return masters.select(F.col(column).alias(alias))
 
 
-def _usable(masters: DataFrame, master_col: str) -> DataFrame:
-    return masters.select(master_col).where(F.col(master_col).isNotNull())
-
-
-def _index_profile(index: DataFrame) -> tuple[list[int], int]:
-    """The key lengths present and the number of entries, in one pass.
+def _index_profile(index: DataFrame, master_col: str) -> tuple[list[int], int, int]:
+    """The key lengths present, and the rows and bytes of the entries, in one pass.
 
     The result has at most k + 1 rows, one per key length, so collecting it
     is bounded whatever the size of the dictionary.
     """
-    rows = index.groupBy(F.length(_GRAM).alias("n")).agg(F.count(F.lit(1)).alias("c")).collect()
-    return sorted(int(r.n) for r in rows), sum(int(r.c) for r in rows)
+    size = F.sum(F.octet_length(master_col))
+    rows = index.groupBy(F.length(_GRAM).alias("n")).agg(F.count(F.lit(1)).alias("c"), size.alias("b")).collect()
+    return sorted(int(r.n) for r in rows), sum(int(r.c) for r in rows), sum(int(r.b) for r in rows)
 
 
 def _substrings_of_length(name: Column, n: int) -> Column:
@@ -91,6 +87,11 @@ def _grams_of(name: Column, lengths: list[int]) -> Column:
     return F.array_distinct(combined)
 
 
+def _own_key(number: Column, gram_length: int) -> Column:
+    """A key longer than any substring key, so the two never meet."""
+    return F.lpad(number.cast("string"), gram_length + len(str(_OWN_KEYS)), "0")
+
+
 def _spread(names: DataFrame, name_col: str, partitions: int | None) -> DataFrame:
     if partitions is None:
         partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -107,34 +108,40 @@ def candidate_pairs(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     partitions: int | None = None,
     skew_salts: int = DEFAULT_SKEW_SALTS,
+    keep_names: bool = False,
 ) -> DataFrame:
     """Pairs that share an entry's key substring, before the containment test.
 
-    These are the only pairs the index strategy ever tests; every true match
-    is among them.  Returns ``(name_col, master_col)``.
+    These are the only pairs the join ever tests; every true match is among
+    them.  With ``keep_names`` every name also gets one row with a null
+    entry.  Returns ``(name_col, master_col)``.
     """
     if gram_length < 1:
         raise ValueError("gram_length must be at least 1")
-    index = _usable(masters, master_col).withColumn(
+    name = F.col(name_col)
+    index = masters.select(master_col).where(F.col(master_col).isNotNull()).withColumn(
         _GRAM, F.substring(F.col(master_col), 1, gram_length)
     )
-    lengths, n_entries = _index_profile(index)
+    lengths, n_entries, n_bytes = _index_profile(index, master_col)
     keyed_names = _spread(names.select(name_col), name_col, partitions)
     if not lengths:
-        return keyed_names.select(name_col, F.lit(None).cast("string").alias(master_col)).where(
-            F.lit(False)
+        return keyed_names.select(name_col, F.lit(None).cast("string").alias(master_col)).where(F.lit(keep_names))
+    grams = _grams_of(name, lengths)
+    if keep_names:
+        grams = F.array_append(grams, _own_key(F.pmod(F.xxhash64(name), F.lit(_OWN_KEYS)), gram_length))
+        own = names.sparkSession.range(_OWN_KEYS).select(
+            F.lit(None).cast("string").alias(master_col), _own_key(F.col("id"), gram_length).alias(_GRAM)
         )
-    exploded = keyed_names.select(
-        F.col(name_col), F.explode(_grams_of(F.col(name_col), lengths)).alias(_GRAM)
-    )
-    if n_entries <= broadcast_max_rows:
+        index = index.unionByName(own)
+    exploded = keyed_names.select(name, F.explode(grams).alias(_GRAM))
+    if n_entries <= broadcast_max_rows and n_bytes <= BROADCAST_MAX_BYTES:
         return exploded.join(F.broadcast(index), _GRAM).select(name_col, master_col)
     # Too large to broadcast: shuffle both sides on (gram, salt).  Every entry
     # is copied to each salt and every name takes one salt by hash, so each
     # pair still meets exactly once while a substring found in a third of
     # all names is split over ``skew_salts`` tasks.
     salted_index = index.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(skew_salts - 1))))
-    salted_names = exploded.withColumn(_SALT, F.pmod(F.xxhash64(F.col(name_col)), F.lit(skew_salts)))
+    salted_names = exploded.withColumn(_SALT, F.pmod(F.xxhash64(name), F.lit(skew_salts)))
     return salted_names.join(salted_index, [_GRAM, _SALT]).select(name_col, master_col)
 
 
@@ -145,11 +152,10 @@ def containment_join(
     name_col: str = "strain",
     master_col: str = "master_strain",
     how: str = "inner",
-    strategy: str = "index",
     gram_length: int = DEFAULT_GRAM_LENGTH,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     partitions: int | None = None,
-    no_match: str = "",
+    no_match: str | None = "",
     skew_salts: int = DEFAULT_SKEW_SALTS,
 ) -> DataFrame:
     """Pair every name with every dictionary entry it contains.
@@ -158,56 +164,30 @@ def containment_join(
     entries, repeats kept, in ``master_col``.  ``how="inner"`` returns the
     matches only; ``how="left"`` adds one ``(name, no_match)`` row for every
     name that contains no entry, so every name appears at least once.
-
-    ``strategy="index"`` (the default) uses the substring-keyed equi-join
-    described in the module docstring.  ``strategy="nested_loop"`` tests
-    every pair against a broadcast entry list; it is only allowed when that
-    list passes the size check, and it serves small inputs and tests.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    usable = _usable(masters, master_col)
-    contained = F.col(name_col).contains(F.col(master_col))
-    if strategy == "index":
-        pairs = candidate_pairs(
-            names,
-            usable,
-            name_col=name_col,
-            master_col=master_col,
-            gram_length=gram_length,
-            broadcast_max_rows=broadcast_max_rows,
-            partitions=partitions,
-            skew_salts=skew_salts,
-        )
-        hits = pairs.where(contained)
-        spread_names = _spread(names.select(name_col), name_col, partitions)
-    elif strategy == "nested_loop":
-        if not fits_broadcast(usable, broadcast_max_rows):
-            raise ValueError("entry list too large to broadcast; use strategy='index'")
-        spread_names = _spread(names.select(name_col), name_col, partitions)
-        hits = spread_names.join(F.broadcast(usable), contained).select(name_col, master_col)
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
+    name, entry = F.col(name_col), F.col(master_col)
+    pairs = candidate_pairs(
+        names,
+        masters,
+        name_col=name_col,
+        master_col=master_col,
+        gram_length=gram_length,
+        broadcast_max_rows=broadcast_max_rows,
+        partitions=partitions,
+        skew_salts=skew_salts,
+        keep_names=how == "left",
+    )
     if how == "inner":
-        return hits
-    return _with_misses(hits, spread_names, name_col, master_col, no_match)
-
-
-def _with_misses(hits: DataFrame, names: DataFrame, name_col: str, master_col: str, no_match: str) -> DataFrame:
-    """Add one ``(name, no_match)`` row for every name without a hit.
-
-    Each name is stacked once with a null entry on its hits and the entries
-    are gathered per name, so the substring probe runs only once.  With a
-    broadcast index both inputs are already partitioned by name and this
-    needs no shuffle; with the shuffled index the hits move once by name.
-    A name's list holds only the entries it contains, so it is bounded by
-    the dictionary, not by the data.
-    """
+        return pairs.where(name.contains(entry))
+    # Names are still partitioned by name after a broadcast join, so the
+    # grouping then needs no shuffle.  A name's list holds only the entries it
+    # contains, so it is bounded by the dictionary, not by the data.
     entries = "_entries"
-    stacked = hits.select(name_col, master_col).unionByName(
-        names.select(name_col, F.lit(None).cast("string").alias(master_col))
+    grouped = (
+        pairs.where(entry.isNull() | name.contains(entry)).groupBy(name_col).agg(F.collect_list(entry).alias(entries))
     )
-    grouped = stacked.groupBy(name_col).agg(F.collect_list(master_col).alias(entries))
     chosen = F.when(F.size(entries) == 0, F.array(F.lit(no_match))).otherwise(F.col(entries))
     return grouped.select(name_col, F.explode(chosen).alias(master_col))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import containment_join, master_names
+from lexitag.operators.skew import spread_join
 from lexitag.operators.state import pending_names
 from lexitag.operators.vocabulary import count_spellings, key_of_counted
 from lexitag.plans.context import MatchContext
@@ -280,20 +281,16 @@ UNION ALL SELECT p.strain, p.master_strain, 'mixed_markers', p.n_rows FROM pairs
 def incremental_vs_rebuild_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs whose row counts differ between the kept table and a rebuild.
 
-    The rebuild matches the whole vocabulary; the incremental table is the
-    lookup table plus the matches of keys it lacks, which are the rebuild's
-    rows for those keys, so the containment join runs only once.
+    An incremental run gives names that the table lacks the rebuild's own
+    rows, so only names the table already holds can differ and are matched.
     """
     ctx = MatchContext(spark, folder)
-    state = ctx.state()
-    rebuild = ctx.delta(ctx.vocabulary())
-    new_rows = rebuild.join(
-        state.select("strain").where(F.col("strain").isNotNull()).distinct(), "strain", "left_anti"
+    state = ctx.state().select("strain", "master_strain")
+    handled = state.select("strain").where(F.col("strain").isNotNull()).distinct()
+    rebuild = ctx.delta(ctx.vocabulary().join(handled, "strain", "left_semi"))
+    tagged = state.select("*", F.lit(1).alias("i"), F.lit(0).alias("r")).unionByName(
+        rebuild.select("strain", "master_strain", F.lit(0).alias("i"), F.lit(1).alias("r"))
     )
-    incremental = state.select("strain", "master_strain").unionByName(new_rows)
-    tagged = incremental.select(
-        "strain", "master_strain", F.lit(1).alias("i"), F.lit(0).alias("r")
-    ).unionByName(rebuild.select("strain", "master_strain", F.lit(0).alias("i"), F.lit(1).alias("r")))
     counts = tagged.groupBy("strain", "master_strain").agg(
         F.sum("i").cast("bigint").alias("n_incremental"), F.sum("r").cast("bigint").alias("n_rebuild")
     )
@@ -376,20 +373,20 @@ FROM listings l LEFT JOIN lookup k ON k.key = l.key"""
 def catalog_master_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalogue product with every distinct entry its key contains.
 
-    Keys are matched once per distinct key, then joined back to products.
+    Each spelling is keyed once and each key matched once.  The products of a
+    popular name are then shared out over several tasks.
     """
     ctx = MatchContext(spark, folder)
-    products = (
-        read_table(spark, folder, "product_catalog", ["product_id", "strain"])
-        .where(F.col("strain").isNotNull())
-        .select("product_id", name_key("strain").alias("key"))
+    products = read_table(spark, folder, "product_catalog", ["product_id", "strain"])
+    spellings = (
+        count_spellings(products.where(F.col("strain").isNotNull()))
+        .select("strain", key_of_counted().alias("key"))
         .where(F.col("key") != "")
     )
-    keys = products.select(F.col("key").alias("strain")).distinct()
+    keys = spellings.select(F.col("key").alias("strain")).distinct()
     tags = containment_join(keys, _distinct_entries(ctx.masters()), how="left")
-    return products.join(tags.withColumnRenamed("strain", "key"), "key").select(
-        "product_id", "key", "master_strain"
-    )
+    by_spelling = spellings.join(tags.withColumnRenamed("strain", "key"), "key")
+    return spread_join(products, by_spelling, "strain").select("product_id", "key", "master_strain")
 
 
 CATALOG_MASTER_TAGS_SQL = f"""

@@ -79,7 +79,6 @@ class MatchContext:
         return containment_join(
             self.pending() if names is None else names,
             self.masters(),
-            strategy=self.options.strategy,
             gram_length=self.options.gram_length,
             broadcast_max_rows=self.options.broadcast_max_rows,
             partitions=self.options.partitions,

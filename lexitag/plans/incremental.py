@@ -32,9 +32,9 @@ from lexitag.operators.containment import (
     containment_join,
     master_names,
 )
-from lexitag.operators.state import collapse_to_keys, pending_names
+from lexitag.operators.state import merge_state, pending_names
 from lexitag.operators.vocabulary import build_vocabulary, union_sources
-from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable, Snapshot
+from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable, Snapshot
 from lexitag.sources.schemas import MASTER_TABLE, SOURCE_TABLES
 from lexitag.sources.tables import read_table, source_names
 
@@ -43,7 +43,6 @@ from lexitag.sources.tables import read_table, source_names
 class MatchOptions:
     """Tuning of the containment join; results never depend on these."""
 
-    strategy: str = "index"
     gram_length: int = DEFAULT_GRAM_LENGTH
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     partitions: int | None = None
@@ -70,7 +69,6 @@ def match_rows(names: DataFrame, masters: DataFrame, options: MatchOptions = Mat
         names,
         masters,
         how="left",
-        strategy=options.strategy,
         gram_length=options.gram_length,
         broadcast_max_rows=options.broadcast_max_rows,
         partitions=options.partitions,
@@ -102,8 +100,8 @@ def match_new_names(
     instead.  ``history="keys_only"`` reproduces the original job, which
     collapses every earlier row to ``(name, null)``; it always rewrites.
     Once appends leave more than ``max_parts`` data folders, the run
-    compacts the table into one; a compaction that loses a race to another
-    writer is left to the next run.
+    merges the small ones; a merge that loses a race to another writer is
+    left to the next run.
     """
     if history not in ("preserve", "keys_only"):
         raise ValueError(f"unknown history mode {history!r}")
@@ -125,14 +123,13 @@ def match_new_names(
             if history == "preserve" and not rewrite:
                 snap = table.commit(base, delta, "append", before_commit=before_commit)
             else:
-                kept = state if history == "preserve" else collapse_to_keys(state)
-                merged = kept.select("strain", "master_strain").unionByName(delta)
+                merged = merge_state(state, delta, history)
                 snap = table.commit(base, merged, "replace", before_commit=before_commit)
         except ConcurrentCommitError:
             continue
         if max_parts is not None and len(snap.parts) > max_parts:
             try:
-                snap = table.compact()
+                snap = table.compact(SMALL_PART_BYTES)
             except ConcurrentCommitError:
                 pass
         return RunResult(True, snap, n_pending, attempt, int(observed.get["rows"]))

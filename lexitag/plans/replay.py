@@ -13,12 +13,15 @@ available up to that step.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitag.operators.containment import master_names
+from lexitag.operators.containment import containment_join, master_names
+from lexitag.operators.skew import spread_join
 from lexitag.operators.state import collapse_to_keys, pending_names
 from lexitag.operators.vocabulary import key_of_counted
 from lexitag.plans.incremental import MatchOptions, match_rows
@@ -67,13 +70,7 @@ def _stage_new_rows(
     options: MatchOptions,
     with_key_rows: bool,
 ) -> str:
-    """Write match rows (and optionally ``(key, null)`` rows) by step.
-
-    Rows are hash-partitioned on (kind, step, bucket) so every task writes
-    whole folders in parallel.  A step gets one bucket per
-    :data:`KEYS_PER_FILE` keys, so a step holding most of the keys (the first
-    day usually does) is spread over several tasks instead of one.
-    """
+    """Write match rows (and optionally ``(key, null)`` rows) by step."""
     keys = new_keys.select("strain")
     matches = match_rows(keys, masters, options).join(new_keys, "strain")
     staged = matches.withColumn("kind", F.lit("match"))
@@ -84,6 +81,17 @@ def _stage_new_rows(
                 F.lit("key").alias("kind"),
             )
         )
+    return _write_by_step(table, staged, counts)
+
+
+def _write_by_step(table: LookupTable, staged: DataFrame, counts: dict) -> str:
+    """Write rows partitioned by kind and step.
+
+    Rows are hash-partitioned on (kind, step, bucket) so every task writes
+    whole folders in parallel.  A step gets one bucket per
+    :data:`KEYS_PER_FILE` keys, so a step holding most of the keys (the first
+    day usually does) is spread over several tasks instead of one.
+    """
     buckets = F.create_map(
         *[x for step, n in counts.items() for x in (F.lit(step), F.lit(-(-n // KEYS_PER_FILE)))]
     )
@@ -186,6 +194,80 @@ def backfill_by_month(
     return snap
 
 
+def replay_monthly_runs(
+    table: LookupTable,
+    sources: Mapping[str, DataFrame],
+    masters: DataFrame,
+    *,
+    options: MatchOptions = MatchOptions(),
+    application: str = "monthly-replay",
+) -> DataFrame:
+    """Fill an empty table month by month from all sources; return a log of the runs.
+
+    Each source has ``strain`` and ``seen_at``, and ``masters`` has ``strain``
+    and ``added_at``.  A run sees the rows and dictionary entries of its UTC
+    month and before.  Runs without pending names publish nothing.  The log
+    has a row for each month: distinct names of each source so far, keys
+    (``vocabulary``), those ``handled`` before and ``pending``, and the rows
+    added by the run and in the table.
+    """
+    snap = table.snapshot()
+    if snap.exists:
+        raise ValueError(f"{table.root} already holds a lookup table")
+
+    def month(column: str) -> Column:
+        return F.trunc(utc_date(F.col(column)), "month").alias("step")
+
+    rows = reduce(
+        DataFrame.unionByName,
+        [df.select(F.lit(name).alias("source"), "strain", month("seen_at")) for name, df in sources.items()],
+    )
+    names = rows.groupBy("source", "strain").agg(F.min("step").alias("step")).checkpoint()
+    keys = first_appearance(names, F.col("step")).checkpoint()
+    entries = masters.where(F.col("strain").isNotNull()).select(
+        F.col("strain").alias("master_strain"), month("added_at").alias("entry_step")
+    )
+    hits = containment_join(
+        keys.select("strain"),
+        entries.select("master_strain").distinct(),
+        gram_length=options.gram_length,
+        broadcast_max_rows=options.broadcast_max_rows,
+        partitions=options.partitions,
+    )
+    hits = (
+        spread_join(hits, entries, "master_strain")
+        .join(keys, "strain")
+        .where(F.col("entry_step") <= F.col("step"))
+        .select("strain", "master_strain", "step")
+        .checkpoint()
+    )
+    misses = keys.join(hits, "strain", "left_anti").select("strain", F.lit("").alias("master_strain"), "step")
+    added = hits.unionByName(misses)
+
+    # All of these have one row per month, so collecting them is bounded.
+    months = sorted(r.step for r in rows.select("step").where("step is not null").distinct().collect())
+    new_names = {(r.source, r.step): r["count"] for r in names.groupBy("source", "step").count().collect()}
+    new_keys, new_rows = _step_counts(keys), _step_counts(added)
+    staged = _write_by_step(table, added.withColumn("kind", F.lit("match")), new_keys) if new_keys else None
+
+    log = []
+    so_far = Counter()
+    for step in months:
+        pending = new_keys.get(step, 0)
+        if pending:
+            label = _step_label(step)
+            snap = table.commit_parts(snap, [f"{staged}/kind=match/step={label}"], "append", txn=(application, label))
+        so_far.update({source: new_names.get((source, step), 0) for source in sources})
+        handled = so_far["keys"]
+        so_far.update(keys=pending, rows=new_rows.get(step, 0))
+        found = [so_far[source] for source in sources]
+        log.append(
+            (f"{step:%Y-%m}", *found, handled + pending, handled, pending, new_rows.get(step, 0), so_far["rows"])
+        )
+    counts = [*(f"{source}_names" for source in sources), "vocabulary", "handled", "pending", "new_rows", "output_rows"]
+    return table.spark.createDataFrame(log, "month string, " + ", ".join(f"{name} long" for name in counts))
+
+
 def last_committed_step(table: LookupTable, application: str) -> str | None:
     """The last day or month ``application`` committed to ``table``."""
     return table.snapshot().last_txn(application)

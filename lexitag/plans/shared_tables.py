@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import containment_join
+from lexitag.operators.vocabulary import build_vocabulary
 from lexitag.sources.tables import read_table
 
 # How many dictionary words the document query keeps, ordered by MD5.
@@ -27,17 +27,14 @@ def entry_part_tagging(spark: SparkSession, folder: str) -> DataFrame:
     one row with ''.
     """
     part = read_table(spark, folder, "part", ["p_name", "p_brand"])
-    keys = (
-        part.where(F.col("p_name").isNotNull() & F.col("p_brand").isNotNull())
-        .select(name_key(F.concat_ws(" ", "p_name", "p_brand")).alias("strain"))
-        .where(F.col("strain") != "")
-        .distinct()
-    )
+    named = part.where(F.col("p_name").isNotNull() & F.col("p_brand").isNotNull())
+    keys = build_vocabulary(named.select(F.concat_ws(" ", "p_name", "p_brand").alias("strain")))
     words = (
         part.where(F.col("p_name").isNotNull())
         .select(F.explode(F.split("p_name", " ")).alias("master_strain"))
         .where(F.length("master_strain") >= 4)
         .distinct()
+        .checkpoint()
     )
     return containment_join(keys, words, how="left")
 

@@ -1,4 +1,4 @@
-"""Read raw names and dictionary entries from a database over JDBC.
+"""Read names from a database over JDBC, and write new matches back.
 
 The matching jobs take DataFrames, so any source works; this module covers
 tables kept in a relational database.  The distinct load of a source table
@@ -11,6 +11,7 @@ their case.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,53 @@ def read_jdbc_names(
     return reader.load()
 
 
+@dataclass(frozen=True)
+class ReadRanges:
+    """How to share out a table: a numeric column, its span, and the number of tasks.
+
+    Rows outside the span are read too, by the first and the last task.
+    """
+
+    column: str
+    lowest: int
+    highest: int
+    tasks: int
+
+
+def read_jdbc_names_in_parallel(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    ranges: ReadRanges,
+    *,
+    column: str = "strain",
+) -> DataFrame:
+    """One name column of a large table, read by several tasks at once."""
+    parts = f"SELECT {quote_identifier(ranges.column)} AS part_id, {quote_identifier(column)} AS strain"
+    reader = spark.read.format("jdbc").options(
+        **properties,
+        url=url,
+        dbtable=f"({parts} FROM {quote_identifier(table)}) names",
+        partitionColumn="part_id",
+        lowerBound=ranges.lowest,
+        upperBound=ranges.highest,
+        numPartitions=ranges.tasks,
+    )
+    return reader.load().select("strain")
+
+
+def append_jdbc_rows(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
+    """Add lookup rows, such as those a run published, to a database table.
+
+    Each task writes in a transaction of its own.  A task that is repeated
+    after its commit got through writes its rows twice, so readers should
+    take distinct rows, as the lookup table's own readers do.
+    """
+    target = rows.select("strain", "master_strain").write.format("jdbc")
+    target.options(**properties, url=url, dbtable=quote_identifier(table)).mode("append").save()
+
+
 def read_jdbc_sources(
     spark: SparkSession,
     url: str,

@@ -21,15 +21,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitag.operators.state import pending_names
 from lexitag.operators.vocabulary import build_vocabulary
 from lexitag.plans.incremental import MatchOptions, match_rows
-from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable
+from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable
 from lexitag.sources.schemas import SCHEMAS
 from lexitag.sources.tables import is_directory, table_path
 
 
-#: Data folders below this size are merged while a stream runs.
-SMALL_PART_BYTES = 128 << 20
-
-
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

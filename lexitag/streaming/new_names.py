@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lexitag.operators.vocabulary import key_of_counted
-from lexitag.sources.lookup_store import ConcurrentCommitError, LookupTable
-from lexitag.streaming.match_stream import SMALL_PART_BYTES
+from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable
 
 PARTIALS = StructType(
     [

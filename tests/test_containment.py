@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexitag.operators import candidate_pairs, containment_join, fits_broadcast
+from lexitag.operators import candidate_pairs, containment, containment_join
 
 
 def brute(names, masters, how="inner"):
@@ -41,13 +41,12 @@ CASES = [
 ]
 
 
-def test_edge_cases_all_strategies(spark):
+def test_edge_cases(spark):
     for names, masters in CASES:
         for how in ("inner", "left"):
             want = brute(names, masters, how)
             for gram in (1, 2, 4):
                 assert run(spark, names, masters, how=how, gram_length=gram) == want, (names, masters, how, gram)
-            assert run(spark, names, masters, how=how, strategy="nested_loop") == want
 
 
 def test_shuffled_salted_index_when_not_broadcast(spark):
@@ -89,7 +88,12 @@ def test_plan_has_no_nested_loop_or_python(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_fits_broadcast_is_bounded(spark):
-    df = spark.range(100)
-    assert fits_broadcast(df, 100)
-    assert not fits_broadcast(df, 99)
+def test_entries_with_much_text_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(containment, "BROADCAST_MAX_BYTES", 10)
+    monkeypatch.setitem(containment_join.__kwdefaults__, "skew_salts", 2)
+    ndf = spark.createDataFrame([("longer name",), ("x",)], "strain string")
+    mdf = spark.createDataFrame([("longer",), ("name",), ("onger",)], "master_strain string")
+    joined = containment_join(ndf, mdf, how="left")
+    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+    want = {("longer name", "longer"), ("longer name", "name"), ("longer name", "onger"), ("x", "")}
+    assert {tuple(r) for r in joined.collect()} == want

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from lexitag.plans import audits, estimates, shared_tables, stages
+from lexitag.plans import audits, estimates, market, refine, rematch, shared_tables, stages
 from tests.conftest import data_dir
 
 QUERIES = [
     (name, fn)
-    for module in (stages, audits, shared_tables, estimates)
+    for module in (stages, audits, shared_tables, estimates, market, refine, rematch)
     for name, fn in sorted(vars(module).items())
     if callable(fn)
     and getattr(fn, "__module__", None) == module.__name__
@@ -46,6 +46,11 @@ SPELLING_FIRST = [
     audits.master_usage,
     audits.lookup_coverage,
     audits.listing_lookup_tags,
+    audits.catalog_master_tags,
+    audits.incremental_vs_rebuild_diff,
+    shared_tables.entry_part_tagging,
+    market.master_price_history,
+    refine.most_specific_matches,
     estimates.approx_vocabulary_counts,
 ]
 
@@ -82,3 +87,22 @@ def test_per_row_keys_are_detected(spark):
     rows = read_table(spark, data_dir("sf0.001"), "retail_menu", ["strain"])
     per_row = rows.select(name_key("strain").alias("k")).where(F.col("k") != "").distinct()
     assert _regex_on_scan_rows(per_row._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("query", [stages.containment_left_join, audits.incremental_vs_rebuild_diff])
+def test_names_are_keyed_and_matched_once(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    assert sum("transform(sequence(" in line for line in lines) == 1
+    assert sum("regexp_replace" in line and "Project" in line for line in lines) == 1
+
+
+def test_products_of_a_popular_name_are_shared_out(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = audits.catalog_master_tags(spark, data_dir("sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    top = plan[plan.index("SortMergeJoin") :].splitlines()[0]
+    assert "_salt" in top

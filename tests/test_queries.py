@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
 
-from lexitag.plans import audits, estimates, shared_tables, stages
+from lexitag.plans import audits, estimates, market, refine, rematch, shared_tables, stages
 from tests.conftest import data_dir
 from tests.helpers import duckdb_bag, duckdb_rows, spark_bag
 
 PAIRS = []
-for _module in (stages, audits, shared_tables):
+for _module in (stages, audits, shared_tables, market, refine, rematch):
     for _name in sorted(dir(_module)):
         if _name.endswith("_SQL") and not _name.startswith("_") and _name != "MATCH_STAGES_SQL":
             _fn = getattr(_module, _name[:-4].lower())
@@ -72,7 +73,10 @@ def test_document_words_are_the_first_by_md5(spark):
     docs = read_table(spark, data_dir("sf0.001"), "documents", ["text"])
     words = [r.master_strain for r in shared_tables.document_words(docs, 50).collect()]
     assert len(words) == 50
-    assert all(6 <= len(w) <= 12 and re.fullmatch("[a-z0-9]+", w) for w in words)
+    texts = [r.text for r in docs.where("text is not null").collect()]
+    keys = {re.sub("[^a-z0-9]", "", word.lower()) for text in texts for word in text.split()}
+    by_digest = sorted((k for k in keys if 6 <= len(k) <= 12), key=lambda k: hashlib.md5(k.encode()).hexdigest())
+    assert sorted(words) == sorted(by_digest[:50])
 
 
 def test_index_candidates_hold_every_match(spark):
