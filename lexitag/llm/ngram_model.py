@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitag.llm.session import keep
-from lexitag.llm.shared_arrays import SHARD_ROWS, SharedTable, map_array, new_folder, read_columns, save_array, write_table
+from lexitag.llm.shared_arrays import SHARD_ROWS, SharedTable, map_array, new_folder, save_array, write_table
 from lexitag.llm.text_arrays import RangeHasher, TextBlock, map_texts, mix
 
 _HASHER = RangeHasher(2)
@@ -100,10 +100,20 @@ class BigramModel:
             before, word, frequent, _, _ = _numbered(words, n_words, rows.column(0))
             packed, first, n = np.unique((before << 32) | word, return_index=True, return_counts=True)
             shard = _shard(packed, frequent[first], shards)
-            return pa.RecordBatch.from_arrays([pa.array(shard), pa.array(packed), pa.array(n)], ["shard", "pair", "n"])
+            order = np.argsort(shard, kind="stable")
+            present, starts = np.unique(shard[order], return_index=True)
+            parts = np.split(order, starts[1:])
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(present),
+                    pa.array([len(part) for part in parts], pa.int32()),
+                    pa.array([pack_pairs(packed[part], n[part]) for part in parts], pa.binary()),
+                ],
+                ["shard", "size", "pairs"],
+            )
 
         folder = new_folder(documents.sparkSession)
-        pairs = map_texts(source, "text", "shard int, pair long, n long", lambda: count_pairs, _SLICE_BYTES)
+        pairs = map_texts(source, "text", "shard int, size int, pairs binary", lambda: count_pairs, _SLICE_BYTES)
         sums = (
             pairs.repartitionById(shards, F.col("shard"))
             .mapInArrow(_write_pairs(folder), "key long, " + ", ".join(f"{name} long" for name in _TOTALS))
@@ -217,6 +227,25 @@ def _shard(packed: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
     return (mix(by + np.uint64(11)) % np.uint64(shards)).astype(np.int32)
 
 
+def pack_pairs(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted pairs and their counts, compressed to a few bytes each.
+
+    First words are kept as steps from one to the next.  Bytes of equal weight
+    lie together, so the many zeros among them take no room.
+    """
+    columns = np.stack([np.diff(pairs >> 32, prepend=0), pairs & 0xFFFFFFFF, counts]).astype(np.uint32)
+    planes = columns.view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_pairs(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs and counts that :func:`pack_pairs` took."""
+    planes = np.frombuffer(pa.decompress(data, 12 * size, codec="zstd"), np.uint8).reshape(3, 4, size)
+    columns = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint32)[:, :, 0]
+    steps, word, counts = columns.astype(np.int64)
+    return (np.cumsum(steps) << 32) | word, counts
+
+
 def _write_pairs(folder: str):
     """Add up and save the pairs of a shard; return the totals of its words.
 
@@ -224,12 +253,17 @@ def _write_pairs(folder: str):
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = read_columns(batches)
+        found = [
+            unpack_pairs(data, size)
+            for rows in batches
+            for size, data in zip(rows.column(1).to_pylist(), rows.column(2).to_pylist(), strict=True)
+        ]
         shard = TaskContext.get().partitionId()
-        if found is None:
+        if not found:
             save_array(f"{folder}/pair-{shard}.npy", np.empty(0, np.int64))
             return
-        _, pair, n = found
+        pair, n = (np.concatenate(parts) for parts in zip(*found, strict=True))
+        del found
         order = np.argsort(pair)
         pair, n = pair[order], n[order]
         starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
