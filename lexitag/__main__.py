@@ -22,11 +22,21 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lexitag.plans import audits, estimates, incremental, replay, shared_tables, stages
+from lexitag.plans import (
+    audits,
+    estimates,
+    incremental,
+    market,
+    refine,
+    rematch,
+    replay,
+    shared_tables,
+    stages,
+)
 from lexitag.sources.lookup_store import LookupTable
 from lexitag.sources.tables import read_table
 
-REPORT_MODULES = (stages, audits, estimates, shared_tables)
+REPORT_MODULES = (stages, audits, estimates, shared_tables, market, refine, rematch)
 
 
 def _report(name: str):
