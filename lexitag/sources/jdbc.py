@@ -6,6 +6,9 @@ is pushed down to the database as ``SELECT DISTINCT``: Spark's JDBC reader
 would otherwise fetch every row and de-duplicate them itself.  Identifiers
 are quoted, so mixed-case table names such as ``Retail_Historical`` keep
 their case.
+
+One statement is one task, so a large table is better read in parallel: given
+a numeric column, every task reads one range of it.
 """
 
 from __future__ import annotations
@@ -94,7 +97,7 @@ def append_jdbc_rows(rows: DataFrame, url: str, table: str, properties: Mapping[
 
     Each task writes in a transaction of its own.  A task that is repeated
     after its commit got through writes its rows twice, so readers should
-    take distinct rows, as the lookup table's own readers do.
+    take distinct rows.
     """
     target = rows.select("strain", "master_strain").write.format("jdbc")
     target.options(**properties, url=url, dbtable=quote_identifier(table)).mode("append").save()
