@@ -13,8 +13,9 @@ segmentation.  Only the n - 1 parts of a text that lose least can take part in
 its n best segmentations, so the A* search is run for those alone.
 
 A null text is encoded like an empty one, to no ids.  Characters that no piece
-covers become byte pieces, so decoding always returns the text itself.  The
-one exception is the model's own space sign U+2581, which decodes to a space.
+covers become byte pieces, so decoding always returns the text itself.  So
+does the model's own space sign U+2581 where a text holds it, as its piece
+stands for a space.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from lexitag.llm.text_arrays import map_texts
 
 SPACE_SIGN = "▁"
 
+#: Stands for a space sign that the text itself holds.  It is half a surrogate
+#: pair, which no valid text has and no piece covers.
+_OWN_SIGN = "\ud800"
+
 #: Runs of letters or of other characters, each with the spaces before it.
 #: Superscript digits are among the others, as pieces join them to signs.
 _PART = re.compile(rf"{SPACE_SIGN}*[^\W\d_²³¹]+|{SPACE_SIGN}*(?:(?!{SPACE_SIGN})[\W\d_²³¹])+|{SPACE_SIGN}+")
@@ -95,7 +100,7 @@ class PieceLattice:
             here = best[start]
             edge = edges(part[start])
             if edge is None:  # byte pieces, marked by a negative id
-                edge = (-1 - start, self.byte_score * len(part[start].encode("utf-8")))
+                edge = (-1 - start, self.byte_score * len(_utf8(part[start])))
             end = start + 1
             arriving[end].append((start, *edge))
             if here + edge[1] > best[end]:
@@ -125,10 +130,9 @@ class PieceLattice:
     def _spell(self, part: str, ids: tuple[int, ...]) -> tuple[int, ...]:
         """Put byte ids in the place of characters that no piece covers."""
         return tuple(
-            x for i in ids for x in ([i] if i >= 0 else map(self.byte_ids.__getitem__, part[-1 - i].encode("utf-8")))
+            x for i in ids for x in ([i] if i >= 0 else map(self.byte_ids.__getitem__, _utf8(part[-1 - i])))
         )
 
-
     def best(self, parts: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
         """For each part the best ids, their score, and the loss of the runner-up.
 
@@ -141,7 +145,7 @@ class PieceLattice:
         for size in np.unique(sizes[sizes <= _LONGEST_IN_BATCH]).tolist():
             rows = np.flatnonzero(sizes == size)
             text = "".join([parts[i] for i in rows])
-            codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, size).T.astype(np.uint64)
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, size).T.astype(np.uint64)
             covered, paths, total, loss = self._viterbi(codes)
             alone += rows[~covered].tolist()
             scores[rows], losses[rows] = total, loss
@@ -203,6 +207,15 @@ class PieceLattice:
         return covered, paths, ahead[size], loss
 
 
+def marked(text: str) -> str:
+    """The text as the lattice reads it: one more space in front, and spaces as signs."""
+    return SPACE_SIGN + text.replace(SPACE_SIGN, _OWN_SIGN).replace(" ", SPACE_SIGN)
+
+
+def _utf8(character: str) -> bytes:
+    return (SPACE_SIGN if character == _OWN_SIGN else character).encode("utf-8")
+
+
 def _add_code(seen, code):
     """Extend hashes of code points by one code point."""
     return ((seen ^ (seen >> np.uint64(29))) + code + np.uint64(1)) * _FACTOR
@@ -228,7 +241,7 @@ class PieceEncoder:
         """
         index: dict[str, int] = {}
         which = [
-            [index.setdefault(part, len(index)) for part in _PART.findall(SPACE_SIGN + text.replace(" ", SPACE_SIGN))]
+            [index.setdefault(part, len(index)) for part in _PART.findall(marked(text))]
             if text
             else []
             for text in texts
@@ -330,7 +343,7 @@ def encode_pieces(
             coded = encoder.encode(texts)
             ids = [x[0] for x in coded]
             offsets = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
-            same = [decoder.decode(x) == t.replace(SPACE_SIGN, " ") for x, t in zip(ids, texts, strict=True)]
+            same = [decoder.decode(x) == t for x, t in zip(ids, texts, strict=True)]
             return pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
