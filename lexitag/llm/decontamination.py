@@ -11,15 +11,17 @@ missing or additional word.  A document holds an item if the best alignment
 reaches half of the points of a full copy.  Words are runs of letters and
 digits in lower case, so case, punctuation and white space do not matter.
 
-Items are handled in blocks of bounded size; each block is one more reading of
-the documents.  Items with fewer than three words are not looked for, as they
+Items are handled in blocks of bounded size, one after the other; each block is
+one more reading of the documents.  Items with fewer than three words are not looked for, as they
 cannot be told from ordinary text.  Null and empty texts hold nothing.  Equal
 items under several ids are each reported.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitag.llm.session import keep
 from lexitag.llm.text_arrays import RangeHasher, TextBlock, map_texts, mix
 
 SEED_WORDS = 3
@@ -160,20 +163,22 @@ def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, fill: int)
     return np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(fill))
 
 
-def item_blocks(documents: DataFrame, benchmark: DataFrame, item_column: str, item_text: str, text: str) -> list[ItemBlock]:
-    """The items with their seeds, in blocks of at most about ``BLOCK_BYTES``."""
+def item_blocks(
+    documents: DataFrame, benchmark: DataFrame, item_column: str, item_text: str, text: str
+) -> Iterator[tuple[ItemBlock, bool]]:
+    """The items with their seeds, in blocks of at most about ``BLOCK_BYTES``.
+
+    The second value says whether it is the last block.
+    """
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text).alias("text")).where("text is not null")
     size = F.octet_length("text")
     total = items.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     count = 1 + total // (BLOCK_BYTES // 2)
     # A running total would need one sorted task, so items are dealt out by hash.
-    blocks = []
     for number in range(count):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == number).orderBy("id", "text").collect()
-        if rows:
-            block = ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows])
-            blocks.append(block.rarest(_documents_with(documents, text, np.unique(block.runs))))
-    return blocks
+        block = ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows])
+        yield block.rarest(_documents_with(documents, text, np.unique(block.runs))), number == count - 1
 
 
 def _documents_with(documents: DataFrame, text: str, runs: np.ndarray) -> dict[int, int]:
@@ -206,19 +211,21 @@ def find_items(
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kinds = source.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
     item_type = benchmark.select(item_column).limit(0).toArrow().schema.field(0).type
-    blocks = item_blocks(documents, benchmark, item_column, item_text_column, text_column)
+    schema = f"id {kinds[0]}, item {kinds[1]}, score double"
 
-    def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
-        parts = []
-        for block in blocks:
+    def pairs(block: ItemBlock) -> DataFrame:
+        def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
             text, item, share = block.find(rows.column(1), least_share)
             ids = pa.array([block.ids[i] for i in item.tolist()], item_type)
-            parts.append(pa.table([rows.column(0).take(pa.array(text)), ids, pa.array(share)], ["id", "item", "score"]))
-        whole = pa.concat_tables(parts).combine_chunks().to_batches() if parts else []
-        return whole[0] if whole else None
+            return pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(text)), ids, pa.array(share)], ["id", "item", "score"]
+            )
 
-    found = map_texts(source, "text", f"id {kinds[0]}, item {kinds[1]}, score double", lambda: handle)
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+        return map_texts(source, "text", schema, lambda: handle)
+
+    blocks = item_blocks(documents, benchmark, item_column, item_text_column, text_column)
+    found = [pairs(block) if last else keep(pairs(block)) for block, last in blocks]
+    return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_column, "item": item_column})
 
 
 def drop_documents_with_items(
@@ -230,12 +237,16 @@ def drop_documents_with_items(
     item_text_column: str = "text",
 ) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    blocks = item_blocks(documents, benchmark, item_column, item_text_column, text_column)
 
-    def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
-        clean = np.ones(rows.num_rows, bool)
-        for block in blocks:
+    def without(left: DataFrame, block: ItemBlock) -> DataFrame:
+        def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
+            clean = np.ones(rows.num_rows, bool)
             clean[block.find(rows.column(text_column), least_share)[0]] = False
-        return rows.filter(pa.array(clean))
+            return rows.filter(pa.array(clean))
+
+        return map_texts(left, text_column, left.schema, lambda: handle)
 
-    return map_texts(documents, text_column, documents.schema, lambda: handle)
+    left = documents
+    for block, last in item_blocks(documents, benchmark, item_column, item_text_column, text_column):
+        left = without(left, block) if last else keep(without(left, block))
+    return left

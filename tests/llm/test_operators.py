@@ -15,14 +15,14 @@ import pytest
 import sentencepiece
 import xxhash
 
-from lexitag.llm import repeated_passages
+from lexitag.llm import decontamination, repeated_passages
 from lexitag.llm.chat_format import ChatCodec, format_chats, read_turns
 from lexitag.llm.cuckoo import CuckooFilter
 from lexitag.llm.decontamination import ItemBlock, align, drop_documents_with_items, find_items
 from lexitag.llm.line_dedup import LineIndex
 from lexitag.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, near_links
 from lexitag.llm.ngram_model import BigramModel
-from lexitag.llm.piece_codec import PieceEncoder, PieceLattice, apply_changes, decode_pieces, encode_pieces
+from lexitag.llm.piece_codec import PieceDecoder, PieceEncoder, PieceLattice, apply_changes, decode_pieces, encode_pieces
 from lexitag.llm.quality_rules import QualityLimits, keep_good_texts, quality_report, text_statistics
 from lexitag.llm.repeated_passages import PassageIndex
 from lexitag.llm.secret_scan import KINDS, find_secrets, looks_random
@@ -283,6 +283,21 @@ def test_chats_read_back_and_mask_assistant_text(spark):
         assert codec.render(row["token_ids"]) == row["formatted"]
 
 
+def test_benchmark_items_in_several_blocks_are_all_found(spark, monkeypatch):
+    rng = random.Random(11)
+    items = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12))) for i in range(30)]
+    rows = [(i, f"before {text} after" if i % 3 else "nothing of the kind is in here") for i, text in items]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    held = {i for i, _ in rows if i % 3}
+    for size in (decontamination.BLOCK_BYTES, 600):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        assert sorted(map(tuple, find_items(docs, bench).collect())) == [(i, i, 1.0) for i in sorted(held)]
+        assert {r["doc_id"] for r in drop_documents_with_items(docs, bench).collect()} == set(range(30)) - held
+    assert find_items(docs, bench.limit(0)).count() == 0
+    assert drop_documents_with_items(docs, bench.limit(0)).count() == 30
+
+
 def test_secrets_by_pattern_and_by_randomness(spark):
     # All credentials below are made up for the test.
     key = hashlib.sha256(b"made up").hexdigest()
@@ -319,6 +334,10 @@ def test_pieces_have_the_best_segmentations_and_decode(documents):
         assert [round(way["score"] * 1e6) for way in ways] == [score for score, _ in expected[:3]]
         for way in ways:
             assert (round(way["score"] * 1e6), apply_changes(ids, way["changes"])) in expected
+    encoder, decoder = PieceEncoder(lattice, 3), PieceDecoder(lattice)
+    texts = ["▁", " ▁ a▁b▁▁", "x\u3000▁\n▁ 漢"]  # the model's own sign is text here
+    for text, (ids, ways) in zip(texts, encoder.encode(texts), strict=True):
+        assert {decoder.decode(apply_changes(ids, way["changes"])) for way in ways} == {text}
     coded = encode_pieces(documents, model)
     assert all(r["round_trip"] for r in coded.collect())
     assert {r["doc_id"]: r["text"] for r in decode_pieces(coded, model).collect()} == {i: t or "" for i, t in ROWS}
