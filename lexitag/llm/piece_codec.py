@@ -22,7 +22,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 from heapq import heappop, heappush, nsmallest
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +59,9 @@ _BATCH_BYTES = 4 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+#: Bits of a hash behind its first 20.
+_REST = np.uint64(44)
+
 
 class PieceLattice:
     """The pieces of a model and the search over them.
@@ -79,6 +85,9 @@ class PieceLattice:
             raise ValueError("the model has pieces that span a part of the text")
         codes = {_code_hash(piece): edge for piece, edge in self.edges.items()}
         self._hashes = np.array(sorted(codes), np.uint64)
+        # Which first bits occur among the hashes; most strings are ruled out by them.
+        self._begun = np.zeros(1 << 20, bool)
+        self._begun[self._hashes >> _REST] = True
         self._ids = np.array([codes[h][0] for h in self._hashes.tolist()], np.int32)
         self._scores = np.array([codes[h][1] for h in self._hashes.tolist()], np.int64)
         if len(codes) != len(self.edges):
@@ -166,13 +175,15 @@ class PieceLattice:
         edges: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
         covered = np.ones(count, bool)
         for start in range(size):
-            seen, live = np.zeros(count, np.uint64), np.arange(count)
+            seen = np.zeros(count, np.uint64)
             for end in range(start + 1, min(size, start + self.longest) + 1):
                 seen = _add_code(seen, codes[end - 1])
-                at = np.searchsorted(self._hashes, seen)
+                live = np.flatnonzero(self._begun[seen >> _REST])
+                at = np.searchsorted(self._hashes, seen[live])
                 at[at == len(self._hashes)] = 0
-                live = np.flatnonzero(self._hashes[at] == seen)
-                edges[start, end] = live, at[live]
+                same = self._hashes[at] == seen[live]
+                live = live[same]
+                edges[start, end] = live, at[same]
                 if end == start + 1:
                     covered[np.setdiff1d(np.arange(count), live, assume_unique=True)] = False
         lowest = np.iinfo(np.int64).min // 4
@@ -234,48 +245,47 @@ class PieceEncoder:
     def __init__(self, lattice: PieceLattice, n: int) -> None:
         self.lattice, self.n = lattice, n
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[dict]]]:
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, list[dict]]]:
         """Ids of the best segmentation, and all ``n`` as changes to the best.
 
         Each change replaces ``drop`` ids from position ``at`` by ``ids``.
         """
-        index: dict[str, int] = {}
-        which = [
-            [index.setdefault(part, len(index)) for part in _PART.findall(marked(text))]
-            if text
-            else []
-            for text in texts
-        ]
+        index: defaultdict[str, int] = defaultdict()
+        index.default_factory = index.__len__  # parts are numbered as they come
+        found = [_PART.findall(marked(text)) if text else [] for text in texts]
+        which = [np.fromiter(map(index.__getitem__, row), np.int64, len(row)) for row in found]
         parts = list(index)
         ids, scores, losses = self.lattice.best(parts)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        begins = np.cumsum(sizes) - sizes
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         searched: dict[int, list[tuple[int, tuple[int, ...]]]] = {}
         out = []
         for row in which:
-            own = np.array(row, np.int64)
-            loss = losses[own]
+            loss, size = losses[row], sizes[row]
             near = np.argsort(loss, kind="stable")[: self.n - 1] if len(row) < 64 else _smallest(loss, self.n - 1)
+            places = np.cumsum(size) - size  # of each part's first id
             choices = []
-            for place in near[loss[near] < np.inf].tolist():
-                part = row[place]
+            for place in sorted(near[loss[near] < np.inf].tolist()):
+                part = int(row[place])
                 if part not in searched:
                     searched[part] = self.lattice.search(parts[part], self.n)
-                choices.append((place, [x for x in searched[part] if x[1] != ids[part]][: self.n - 1]))
-            out.append(([i for part in row for i in ids[part]], self._merge(row, ids, scores, choices)))
+                options = [
+                    (scores[part] - score, {"at": int(places[place]), "drop": len(ids[part]), "ids": list(new)})
+                    for score, new in searched[part]
+                    if new != ids[part]
+                ]
+                choices.append(options[: self.n - 1])
+            own = flat[np.repeat(begins[row] - places, size) + np.arange(size.sum())]
+            out.append((own, self._merge(float(scores[row].sum()), choices)))
         return out
 
-    def _merge(self, row: list[int], ids: list, scores: np.ndarray, choices: list) -> list[dict]:
+    def _merge(self, total: float, choices: list[list[tuple[float, dict]]]) -> list[dict]:
         """The best combinations of the parts' segmentations."""
         sums: list[tuple[float, tuple]] = [(0.0, ())]
-        for place, options in sorted(choices):
-            at = sum([len(ids[part]) for part in row[:place]])
-            drop = len(ids[row[place]])
-            more = [
-                (cost + scores[row[place]] - score, (*changes, {"at": at, "drop": drop, "ids": list(new)}))
-                for score, new in options
-                for cost, changes in sums
-            ]
+        for options in choices:
+            more = [(cost + loss, (*changes, change)) for loss, change in options for cost, changes in sums]
             sums = nsmallest(self.n, sums + more, key=lambda x: x[0])
-        total = float(scores[row].sum()) if row else 0.0
         return [{"score": (total - cost) / _STEPS, "changes": list(changes)} for cost, changes in sums]
 
 
@@ -287,13 +297,13 @@ def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     return within[np.argsort(values[within], kind="stable")][:n]
 
 
-def apply_changes(ids: list[int], changes: list) -> list[int]:
+def apply_changes(ids: Sequence[int], changes: list) -> list[int]:
     """The ids of another segmentation, from the best one and its changes."""
     out, done = [], 0
     for change in changes:
-        out += ids[done : change["at"]] + list(change["ids"])
+        out += [*ids[done : change["at"]], *change["ids"]]
         done = change["at"] + change["drop"]
-    return out + ids[done:]
+    return [*out, *ids[done:]]
 
 
 class PieceDecoder:
@@ -343,11 +353,11 @@ def encode_pieces(
             coded = encoder.encode(texts)
             ids = [x[0] for x in coded]
             offsets = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
-            same = [decoder.decode(x) == t for x, t in zip(ids, texts, strict=True)]
+            same = [decoder.decode(x.tolist()) == t for x, t in zip(ids, texts, strict=True)]
             return pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array([i for x in ids for i in x], pa.int32())),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
                     pa.array(np.diff(offsets), pa.int32()),
                     pa.array([x[1] for x in coded], nested),
                     pa.array(same),
