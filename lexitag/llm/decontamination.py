@@ -1,10 +1,9 @@
 """Find benchmark items inside documents, also in edited or paraphrased form.
 
-Every run of three words of an item is a possible seed.  A first pass counts
-in how many documents each one occurs.  An item's seeds are the rarer half of
-its runs, so an item that very many documents hold still has seeds.  A second
-pass looks for the seeds and aligns the text around each find with the item by
-Smith-Waterman.  Both passes read the documents in place and shuffle no text.
+Every run of three words of an item is a seed, so a copy is found as long as
+its edits leave three words in a row.  The text around each find is aligned with
+the item by Smith-Waterman, unless it holds too few of the item's words for any
+alignment to suffice.  The documents are read in place and no text is shuffled.
 
 An alignment earns two points for an equal word and loses one for another,
 missing or additional word.  A document holds an item if the best alignment
@@ -80,6 +79,21 @@ def align(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray
     return best
 
 
+def shared_words(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How many words of each item also occur in the text in the same row."""
+    rows = mix(np.arange(len(items), dtype=np.uint64))[:, None]
+    return np.isin(items ^ rows, texts ^ rows).sum(1)
+
+
+def _slices(order: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of ``order``, which ascends by size, to work on side by side."""
+    start = 0
+    while start < len(order):
+        wide = int((sizes[order[start]] * 5) // 2 + 16)
+        yield order[start : start + max(1, _CELLS // wide)]
+        start += max(1, _CELLS // wide)
+
+
 @dataclass
 class ItemBlock:
     """Some benchmark items: their words, and the seeds that lead to them."""
@@ -99,20 +113,6 @@ class ItemBlock:
         order = np.argsort(runs, kind="stable")
         return cls(ids, words, starts, runs[order], owners[at][order], (at - starts[owners[at]])[order])
 
-    def rarest(self, documents_with: dict[int, int]) -> ItemBlock:
-        """Keep the rarer half of the runs of each item as its seeds."""
-        seen = np.array([documents_with.get(run, 0) for run in self.runs.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((seen, self.run_items))
-        items = self.run_items[order]
-        begins = np.searchsorted(items, np.arange(len(self.ids)))
-        sizes = np.bincount(items, minlength=len(self.ids))
-        middle = np.minimum(begins + sizes // 2, max(len(order) - 1, 0))
-        limit = seen[order][middle] if len(order) else np.zeros(len(self.ids), np.int64)
-        keep = seen <= limit[self.run_items]
-        return ItemBlock(
-            self.ids, self.words, self.starts, self.runs[keep], self.run_items[keep], self.run_places[keep]
-        )
-
     def find(self, column: pa.Array, least_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, item and share of the full score of each copy, once for a pair."""
         words, owners = _words(column)
@@ -136,17 +136,17 @@ class ItemBlock:
         bounds = np.searchsorted(owners, np.arange(len(column) + 1))
         low, high = np.maximum(begin - slack, bounds[text]), np.minimum(begin + sizes[item] + 2 * slack, bounds[text + 1])
         scores = np.zeros(len(item), np.int32)
+
+        def both(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            own = _padded(self.words, self.starts[item[rows]], self.starts[item[rows] + 1], 0)
+            return own, _padded(words, low[rows], high[rows], 1)
+
         order = np.argsort(sizes[item], kind="stable")
-        start = 0
-        while start < len(order):
-            wide = int((sizes[item[order[start]]] * 5) // 2 + 16)
-            rows = order[start : start + max(1, _CELLS // wide)]
-            start += len(rows)
-            scores[rows] = align(
-                _padded(self.words, self.starts[item[rows]], self.starts[item[rows] + 1], 0),
-                sizes[item[rows]],
-                _padded(words, low[rows], high[rows], 1),
-            )
+        # Only equal words earn points, so their number bounds the score.
+        enough = [rows[shared_words(*both(rows)) / sizes[item[rows]] >= least_share] for rows in _slices(order, sizes[item])]
+        for rows in _slices(np.concatenate([order[:0], *enough]), sizes[item]):
+            own, around = both(rows)
+            scores[rows] = align(own, sizes[item[rows]], around)
         share = scores / np.maximum(_EQUAL * sizes[item], 1)
         good = np.flatnonzero(share >= least_share)
         good = good[np.lexsort((-share[good], item[good], text[good]))]
@@ -163,9 +163,7 @@ def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, fill: int)
     return np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(fill))
 
 
-def item_blocks(
-    documents: DataFrame, benchmark: DataFrame, item_column: str, item_text: str, text: str
-) -> Iterator[tuple[ItemBlock, bool]]:
+def item_blocks(benchmark: DataFrame, item_column: str, item_text: str) -> Iterator[tuple[ItemBlock, bool]]:
     """The items with their seeds, in blocks of at most about ``BLOCK_BYTES``.
 
     The second value says whether it is the last block.
@@ -177,25 +175,7 @@ def item_blocks(
     # A running total would need one sorted task, so items are dealt out by hash.
     for number in range(count):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == number).orderBy("id", "text").collect()
-        block = ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows])
-        yield block.rarest(_documents_with(documents, text, np.unique(block.runs))), number == count - 1
-
-
-def _documents_with(documents: DataFrame, text: str, runs: np.ndarray) -> dict[int, int]:
-    """In how many documents each of the given runs of words occurs."""
-
-    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, owners = _words(rows.column(0))
-        found, at = _runs(words, owners)
-        place = np.searchsorted(runs, found)
-        place[place == len(runs)] = 0
-        hit = runs[place] == found if len(runs) else np.zeros(len(found), bool)
-        pairs = np.unique(owners[at][hit] * len(runs) + place[hit])
-        place, n = np.unique(pairs % max(len(runs), 1), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(runs[place].view(np.int64)), pa.array(n)], ["run", "n"])
-
-    found = map_texts(documents.select(F.col(text).alias("text")), "text", "run long, n long", lambda: count)
-    return {row["run"]: row["n"] for row in found.groupBy("run").agg(F.sum("n").alias("n")).collect()}
+        yield ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows]), number == count - 1
 
 
 def find_items(
@@ -223,7 +203,7 @@ def find_items(
 
         return map_texts(source, "text", schema, lambda: handle)
 
-    blocks = item_blocks(documents, benchmark, item_column, item_text_column, text_column)
+    blocks = item_blocks(benchmark, item_column, item_text_column)
     found = [pairs(block) if last else keep(pairs(block)) for block, last in blocks]
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_column, "item": item_column})
 
@@ -247,6 +227,6 @@ def drop_documents_with_items(
         return map_texts(left, text_column, left.schema, lambda: handle)
 
     left = documents
-    for block, last in item_blocks(documents, benchmark, item_column, item_text_column, text_column):
+    for block, last in item_blocks(benchmark, item_column, item_text_column):
         left = without(left, block) if last else keep(without(left, block))
     return left

@@ -196,6 +196,19 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert len(ItemBlock.of([1], ["one two"]).runs) == 0
 
 
+@pytest.mark.parametrize("beside_exact_copy", [False, True])
+def test_benchmark_items_are_found_when_edits_break_most_runs(spark, beside_exact_copy):
+    rng = random.Random(12)
+    item = [f"w{i}" for i in rng.sample(range(2000), 40)]
+    # A made-up copy with every fifth word changed.
+    rows = [(1, " ".join(w if i % 5 else "other" for i, w in enumerate(item)))]
+    rows += [(2, " ".join(item))] * beside_exact_copy + [(3, " ".join(item[::-1]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r["doc_id"] for r in find_items(docs, bench).collect()} == {i for i, _ in rows if i < 3}
+    assert [r["doc_id"] for r in drop_documents_with_items(docs, bench).collect()] == [3]
+
+
 def test_alignment_scores_equal_the_textbook_table():
     rng = random.Random(4)
     items = [[rng.randint(2, 6) for _ in range(rng.randint(1, 12))] for _ in range(60)]
