@@ -40,8 +40,10 @@ class QualityLimits:
     repeated_window_percent: int = 50
     #: Repeats of at least this many words count as repeated passages.
     passage_words: int = 10
-    passage_percent: int = 50
-    longest_passage: int = 1000
+    #: Both limits lie well above what clean prose repeats: under 20 percent of
+    #: its words, in passages of under 15 words.
+    passage_percent: int = 25
+    longest_passage: int = 50
 
 
 def repeat_lengths(words: np.ndarray, texts: np.ndarray) -> np.ndarray:

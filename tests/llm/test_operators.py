@@ -180,6 +180,24 @@ def test_quality_statistics_match_a_plain_count(documents):
     assert kept.columns == documents.columns and {r["doc_id"] for r in kept.collect()} == verdicts
 
 
+def test_repeated_passages_alone_reject_a_text():
+    fresh = iter(range(10_000))
+    new = lambda n: [f"w{next(fresh)}" for _ in range(n)]
+    short, long = new(20), new(60)
+    texts = {
+        "many short repeats": sum((short + new(30) for _ in range(8)), []),
+        "one long repeat": long + new(2000) + long,
+        "three copies of a passage": long + new(110) + long + new(110) + long,
+        "one short repeat": short + new(300) + short,
+    }
+    found = text_statistics(pa.array([" ".join(t) for t in texts.values()]), QualityLimits())
+    assert not found["base_failed"].any()
+    assert dict(zip(texts, found["kept"].tolist(), strict=True)) == {t: t == "one short repeat" for t in texts}
+    share, limits = 100 * found["n_passage_words"] / found["n_words"], QualityLimits()
+    assert share[0] > limits.passage_percent and found["longest_passage"][0] <= limits.longest_passage
+    assert share[1] <= limits.passage_percent and found["longest_passage"][1] > limits.longest_passage
+
+
 def test_benchmark_items_are_found_in_edited_copies(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(2000)]
