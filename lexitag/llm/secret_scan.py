@@ -8,10 +8,13 @@ alphabet: chi-squared for equal frequencies, the number of runs of one
 character class, and the correlation of neighbours.
 
 Short strings pass such tests by chance, so a second question is how likely an
-ordinary identifier or path is to change its character class as often.  These
-probabilities are compared within groups of similar length over the whole
-corpus, and the Benjamini-Hochberg rule bounds the share of false finds in
-each group.
+ordinary string is to look as random.  What the three tests look at is weighed
+together: which characters there are, how often their class changes, and which
+follow one another.  Letter pairs are learned from the words of the corpus.  If
+random characters of the encoding make a string r times as likely as ordinary
+text does, the chance of an ordinary string to reach r is at most 1 / r.  These
+chances are compared among all strings of one encoding and similar length, and
+the Benjamini-Hochberg rule bounds the share of false finds in each group.
 
 A null or empty text has no spans.  Repeated rows each get a row.  Positions
 count code points, ends are exclusive.
@@ -21,7 +24,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +56,12 @@ _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvw
 ENCODINGS = {
     "hex": _DIGITS + "abcdef",
     "upper hex": _DIGITS + "ABCDEF",
+    "lower letters": _LOWER,
+    "upper letters": _UPPER,
     "base32": _UPPER + "234567",
     "upper": _UPPER + _DIGITS,
     "lower": _LOWER + _DIGITS,
+    "letters": _UPPER + _LOWER,
     "alphanumeric": _UPPER + _LOWER + _DIGITS,
     "base64": _UPPER + _LOWER + _DIGITS + "+/",
     "base64url": _UPPER + _LOWER + _DIGITS + "-_",
@@ -69,6 +74,18 @@ _REJECT = 4.0
 #: character to the next.
 _ORDINARY_CHANGE = 0.2
 
+#: Share of letters in ordinary text that follow no learned pair, as in names,
+#: abbreviations and rare languages.
+_ODD_LETTERS = 0.1
+
+#: English letters from a to z in 10,000, for corpora with little text, and how
+#: many letters of the corpus they weigh as much as.
+_LETTERS = np.array(
+    [817, 149, 278, 425, 1270, 223, 202, 609, 697, 15, 77, 403, 241, 675, 751, 193, 10, 599, 633, 906, 276, 98, 236, 15, 197, 7]
+)
+_LETTERS_WEIGH, _PAIRS_WEIGH = 1000, 100
+_LETTER = np.array([ord(chr(i).lower()) - ord("a") if chr(i).isascii() and chr(i).isalpha() else -1 for i in range(256)])
+
 #: Lower ends of the length groups, and steps for each power of ten.
 _LENGTHS = (20, 32, 48, 96)
 _PER_DECADE = 4
@@ -78,25 +95,60 @@ def _kind(character: str) -> int:
     return 0 if character.isdigit() else 1 if character.isupper() else 2 if character.islower() else 3
 
 
-@lru_cache(maxsize=4096)
-def _log_chance(size: int, changes: int) -> float:
-    """log10 of the chance of at least ``changes`` class changes in ``size`` steps."""
-    p, q = math.log(_ORDINARY_CHANGE), math.log(1 - _ORDINARY_CHANGE)
-    terms = [
-        math.lgamma(size + 1) - math.lgamma(k + 1) - math.lgamma(size - k + 1) + k * p + (size - k) * q
-        for k in range(changes, size + 1)
-    ]
-    most = max(terms)
-    return min(0.0, (most + math.log(sum(math.exp(t - most) for t in terms))) / math.log(10))
+def letter_pairs(block: TextBlock) -> np.ndarray:
+    """How often each letter follows each other one in words too short for keys."""
+    starts, ends = block.runs(_IN_RUN[block.data])
+    short = ends - starts < _LEAST_RUN
+    steps = np.zeros(len(block.data) + 1, np.int8)
+    steps[starts[short]] += 1
+    steps[ends[short] - 1] -= 1  # the last character of a word has no follower
+    first = np.flatnonzero(np.cumsum(steps[:-1], dtype=np.int8))
+    before, after = _LETTER[block.data[first]], _LETTER[block.data[first + 1]]
+    both = (before >= 0) & (after >= 0)
+    return np.bincount(before[both] * 26 + after[both], minlength=26 * 26)
+
+
+def ordinary_chances(pairs: np.ndarray) -> dict[str, np.ndarray]:
+    """For each encoding, how much likelier ordinary text than random characters
+    is to go on from one character (row) with another (column), as log10."""
+    pairs = pairs.reshape(26, 26)
+    single = pairs.sum(0) + _LETTERS_WEIGH * _LETTERS / _LETTERS.sum()
+    single = single / single.sum()
+    follow = (pairs + _PAIRS_WEIGH * single) / (pairs.sum(1, keepdims=True) + _PAIRS_WEIGH)
+    out = {}
+    for name, alphabet in ENCODINGS.items():
+        kinds = np.array([_kind(c) for c in alphabet])
+        letters = np.array([_LETTER[ord(c)] for c in alphabet])
+        present = np.unique(kinds)
+        chances = np.empty((len(alphabet), len(alphabet)))
+        for kind in present:
+            own = kinds == kind
+            within = np.full((len(alphabet), own.sum()), 1 / own.sum())
+            if letters[own][0] >= 0:
+                learned = np.where(own[:, None], follow[letters][:, letters[own]], single[letters[own]])
+                learned /= learned.sum(1, keepdims=True)
+                within = _ODD_LETTERS * within + (1 - _ODD_LETTERS) * learned
+            change = _ORDINARY_CHANGE / max(len(present) - 1, 1)
+            stay = 1 - _ORDINARY_CHANGE if len(present) > 1 else 1
+            chances[:, own] = within * np.where(own, stay, change)[:, None]
+        out[name] = np.log10(chances * len(alphabet))
+    return out
+
+
+def encoding_of(token: str) -> str | None:
+    """The encoding with the smallest alphabet that holds all characters."""
+    used = set(token.rstrip("="))
+    return next((name for name, alphabet in ENCODINGS.items() if used <= set(alphabet)), None)
 
 
 def looks_random(token: str) -> bool:
     """True if no test tells ``token`` from random characters of its encoding."""
+    encoding = encoding_of(token)
     token = token.rstrip("=")
-    alphabet = next((a for a in ENCODINGS.values() if set(token) <= set(a)), None)
     n = len(token)
-    if alphabet is None or n < 2:
+    if encoding is None or n < 2:
         return False
+    alphabet = ENCODINGS[encoding]
     size = len(alphabet)
     values = np.array([alphabet.index(c) for c in token], float)
     counts = np.bincount(values.astype(int), minlength=size)
@@ -106,17 +158,17 @@ def looks_random(token: str) -> bool:
     shares = np.bincount([_kind(c) for c in alphabet], minlength=4) / size
     change = 1 - float((shares**2).sum())
     changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    runs = (changes - (n - 1) * change) / math.sqrt((n - 1) * change * (1 - change))
+    runs = (changes - (n - 1) * change) / math.sqrt((n - 1) * change * (1 - change)) if change else 0.0
     around = values - values.mean()
     serial = float((around[1:] * around[:-1]).sum() / max((around**2).sum(), 1e-9)) * math.sqrt(n)
     return uniform < _REJECT and abs(runs) < _REJECT and abs(serial) < _REJECT
 
 
-def _surprise(token: str) -> int:
-    """How unlikely so many class changes are in ordinary text, in steps."""
-    classes = [_kind(c) for c in token]
-    changes = sum(a != b for a, b in zip(classes, classes[1:], strict=False))
-    return int(-_log_chance(len(token) - 1, changes) * _PER_DECADE)
+def _surprise(token: str, chances: dict[str, np.ndarray]) -> int:
+    """How unlikely ordinary text is to look as random, in steps."""
+    encoding = encoding_of(token)
+    places = np.array([ENCODINGS[encoding].index(c) for c in token.rstrip("=")])
+    return max(0, int(-chances[encoding][places[:-1], places[1:]].sum() * _PER_DECADE))
 
 
 def pattern_spans(text: str, runs: bool = True) -> list[tuple[int, int, int]]:
@@ -134,14 +186,15 @@ def pattern_spans(text: str, runs: bool = True) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _candidates(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
+def _candidates(text: str, found: list[tuple[int, int, int]], chances: dict[str, np.ndarray]) -> list[dict]:
     """The tested runs outside the spans found so far."""
-    out = []
+    out, names = [], [*ENCODINGS, None]
     for match in _RUN.finditer(text):
         start, end = match.span()
         if not any(a < end and start < b for a, _, b in found):
-            group = sum(end - start >= least for least in _LENGTHS)
-            surprise = _surprise(match[0]) if looks_random(match[0]) else 0
+            length = sum(end - start >= least for least in _LENGTHS[1:])
+            group = names.index(encoding_of(match[0])) * len(_LENGTHS) + length
+            surprise = _surprise(match[0], chances) if looks_random(match[0]) else 0
             out.append({"start": start, "end": end, "group": group, "surprise": surprise})
     return out
 
@@ -159,6 +212,16 @@ def find_secrets(
         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("group", pa.int32()), ("surprise", pa.int32())])
     )
 
+    def count(rows: pa.RecordBatch) -> pa.RecordBatch:
+        n = letter_pairs(TextBlock(rows.column(0)))
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(n))), pa.array(n)], ["pair", "n"])
+
+    words = map_texts(documents.select(F.col(text_column).alias("text")), "text", "pair long, n long", lambda: count)
+    pairs = np.zeros(26 * 26)
+    for row in words.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    chances = ordinary_chances(pairs)
+
     def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
         block = TextBlock(rows.column(1))
         starts, ends = block.runs(_IN_RUN[block.data])
@@ -168,7 +231,7 @@ def find_secrets(
         for text, has_runs in zip(pc.fill_null(rows.column(1), "").to_pylist(), long.tolist(), strict=True):
             own = pattern_spans(text, has_runs)
             found.append([{"start": a, "kind": k, "end": b} for a, k, b in own])
-            runs.append(_candidates(text, own) if has_runs else [])
+            runs.append(_candidates(text, own, chances) if has_runs else [])
         return pa.RecordBatch.from_arrays(
             [rows.column(0), pa.array(found, spans), pa.array(runs, tested)], ["id", "spans", "tested"]
         )
@@ -180,7 +243,7 @@ def find_secrets(
     )
     scanned = keep(map_texts(source, "text", schema, lambda: handle))
 
-    # One row for each length group and step of surprise: a few hundred rows.
+    # One row for each group and step of surprise: a few thousand rows at most.
     steps = scanned.select(F.explode("tested").alias("t")).groupBy("t.group", "t.surprise").count()
     above = Window.partitionBy("group").orderBy(F.desc("surprise"))
     chance = F.pow(F.lit(10.0), -F.col("surprise") / _PER_DECADE)

@@ -341,6 +341,23 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert looks_random(token) and not looks_random("a" * 40)
 
 
+def test_random_keys_of_small_alphabets_are_told_from_ordinary_strings(spark):
+    # All keys below are made up for the test.
+    rng = random.Random(8)
+    small = "abcdefghijklmnopqrstuvwxyz"
+    prose = " ".join([re.__doc__, random.__doc__, hashlib.__doc__])
+    words = [w for w in re.findall("[a-z]+", prose) if len(w) > 3]
+    alphabets = {"base32": small.upper() + "234567", "lower": small, "lower and digits": small + "0123456789"}
+    rows = [(name, "".join(rng.choices(alphabet, k=32))) for name, alphabet in alphabets.items() for _ in range(50)]
+    for _ in range(200):
+        long = "".join(rng.choices(words, k=9))[:34]
+        rows += [("ordinary", long), ("ordinary", long[:33] + "7"), ("ordinary", long[:33].upper() + "2")]
+    frame = spark.createDataFrame([*rows, ("prose", prose)], "doc_id string, text string")
+    found = Counter(r["doc_id"] for r in find_secrets(frame).collect() if r["spans"])
+    assert all(found[name] >= 45 for name in alphabets), found
+    assert found["ordinary"] + found["prose"] <= 2, found
+
+
 def test_pieces_have_the_best_segmentations_and_decode(documents):
     model = tokenizer_file("piece_bpe_32k.model")
     lattice = PieceLattice(model)
