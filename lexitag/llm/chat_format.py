@@ -44,9 +44,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Finished conversations leave a task in batches of about this many tokens.
 _BATCH_TOKENS = 500_000
 
-#: Longer texts are encoded in pieces of this many characters.
+#: Longer texts are encoded in pieces of at least this many characters.
 _PIECE = 100_000
 
+#: Places where the split pattern always ends a token: before white space behind
+#: anything else, and before these signs behind a letter or digit.
+_BREAK = re.compile(r"(?<=\S)(?=[\x20\t\r\n])|(?<=[^\W_])(?=[.,;:!?。、，！？])")
+
+#: A run of white space that the split pattern takes as one token.  It runs out
+#: of stack on very long ones, so these go to the merges directly.
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(rf"[{_SPACE}]{{{_PIECE},}}(?![^{_SPACE}])")
+
 
 def escape(text: str) -> str:
     return _PLAIN_MARK.sub(r"<\\\1\2>", text)
@@ -68,8 +77,23 @@ class ChatCodec:
     def encode(self, text: str) -> list[int]:
         """Ids of the escaped text; they never include a reserved id."""
         text = escape(text)
-        pieces = [text[i : i + _PIECE] for i in range(0, len(text), _PIECE)]
-        return [i for piece in pieces for i in self._bpe.encode_ordinary(piece)]
+        ids: list[int] = []
+        start = 0
+        for space in _LONG_SPACE.finditer(text):
+            ids += self._encode_part(text[start : space.start()])
+            ids += self._bpe._encode_single_piece(space[0])
+            start = space.end()
+        return ids + self._encode_part(text[start:])
+
+    def _encode_part(self, text: str) -> list[int]:
+        ids: list[int] = []
+        start = 0
+        while start < len(text):
+            cut = _BREAK.search(text, start + _PIECE)
+            end = cut.start() if cut else len(text)
+            ids += self._bpe.encode_ordinary(text[start:end])
+            start = end
+        return ids
 
     def assemble(self, turns: list[tuple[str, list[int], list[int]]], trained: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
         """Splice encoded turns (role, its ids, text ids) and derive the loss mask."""

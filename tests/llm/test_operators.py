@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
@@ -13,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 import xxhash
 
 from lexitag.llm import decontamination, repeated_passages
-from lexitag.llm.chat_format import ChatCodec, format_chats, read_turns
+from lexitag.llm.chat_format import SPLIT_PATTERN, ChatCodec, format_chats, read_turns
 from lexitag.llm.cuckoo import CuckooFilter
 from lexitag.llm.decontamination import ItemBlock, align, drop_documents_with_items, find_items
 from lexitag.llm.line_dedup import LineIndex
@@ -314,6 +316,21 @@ def test_chats_read_back_and_mask_assistant_text(spark):
         assert codec.render(row["token_ids"]) == row["formatted"]
 
 
+def test_long_texts_get_the_ids_of_one_whole_encoding():
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    codec = ChatCodec(ranks)
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    rng = random.Random(13)
+    parts = ["international ", "it's", "  \n", "word", " 1234", "。", "日本", "_x", "\x1c ", "...", "\u3000"]
+    texts = ["".join(rng.choices(parts, k=90_000)), "international" * 20_000, "日本語。" * 60_000, "a" + " " * 250_000 + "b"]
+    for text in texts:
+        assert codec.encode(text) == whole.encode_ordinary(text)
+    spaces = "a" + " " * 3_000_000 + "b"  # too long for one whole encoding
+    assert whole.decode(codec.encode(spaces)) == spaces
+
+
 def test_benchmark_items_in_several_blocks_are_all_found(spark, monkeypatch):
     rng = random.Random(11)
     items = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12))) for i in range(30)]
