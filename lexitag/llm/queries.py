@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from lexitag.llm.chat_format import ChatCodec, format_chats, read_turns
 from lexitag.llm.decontamination import find_items
+from lexitag.llm.fill_in_middle import fill_in_middle, restored_text
+from lexitag.llm.lexical_search import rank_documents
 from lexitag.llm.line_dedup import LineIndex
 from lexitag.llm.near_duplicates import near_duplicate_groups
 from lexitag.llm.ngram_model import BigramModel
@@ -23,6 +25,7 @@ from lexitag.llm.quality_rules import quality_report
 from lexitag.llm.repeated_passages import PassageIndex
 from lexitag.llm.secret_scan import KINDS, find_secrets
 from lexitag.llm.token_counts import count_tokens
+from lexitag.llm.vector_search import nearest_vectors
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +145,29 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder)
     removed = PassageIndex.build(documents).remove(documents)
     return removed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_lexical_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare terms."""
+    return rank_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), size=10)
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, and a digest of both ways."""
+    formed = fill_in_middle(read_documents(spark, folder))
+    return formed.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding among all others."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = nearest_vectors(vectors, F.col("vec_id") % 100 == 0, size=10, scale=1024.0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
