@@ -1,26 +1,35 @@
 """Find benchmark items inside documents, also in edited or paraphrased form.
 
-Every run of three words of an item is a seed, so a copy is found as long as
-its edits leave three words in a row.  The text around each find is aligned with
-the item by Smith-Waterman, unless it holds too few of the item's words for any
-alignment to suffice.  The documents are read in place and no text is shuffled.
+Every run of three words of an item is a seed, unless more than ``SHARED_BY``
+items have it.  Such a common run is made longer until few enough items share
+it, so a phrase that opens thousands of questions leads to none of them by
+itself.  A copy is found as long as its edits leave one seed whole.  The text
+around each find is aligned with the item by Smith-Waterman, unless it holds too
+few of the item's words for any alignment to suffice.  The documents are read in
+place and no text is shuffled.
+
+With ``exhaustive`` every single word is a seed, and the alignment covers all
+places that a copy can reach.  This finds every copy, at a much higher cost.
 
 An alignment earns two points for an equal word and loses one for another,
 missing or additional word.  A document holds an item if the best alignment
-reaches half of the points of a full copy.  Words are runs of letters and
-digits in lower case, so case, punctuation and white space do not matter.
+reaches half of the points of a full copy.  Words are runs of letters, marks and
+digits in lower case, so case, punctuation and white space of any script do not
+matter.  In scripts without spaces every character is a word.
 
 Items are handled in blocks of bounded size, one after the other; each block is
-one more reading of the documents.  Items with fewer than three words are not looked for, as they
-cannot be told from ordinary text.  Null and empty texts hold nothing.  Equal
-items under several ids are each reported.
+one more reading of the documents.  Items with fewer than three words are not
+looked for, as they cannot be told from ordinary text.  Null and empty texts
+hold nothing.  Equal items under several ids are each reported.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +43,9 @@ from lexitag.llm.text_arrays import RangeHasher, TextBlock, map_texts, mix
 SEED_WORDS = 3
 _EQUAL, _OTHER, _GAP = 2, -1, 1
 
+#: Items that may share a seed; runs that more items have are made longer.
+SHARED_BY = 8
+
 #: Bytes of benchmark text that one reading of the documents looks for.
 BLOCK_BYTES = 4 << 20
 
@@ -41,23 +53,60 @@ BLOCK_BYTES = 4 << 20
 _CELLS = 1 << 18
 
 _HASHER = RangeHasher(5)
-_IN_WORD = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
 
-
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+#: First and last characters of scripts written without spaces: Thai to Myanmar,
+#: Khmer, Japanese syllables, and Chinese characters with their extensions.
+_UNSPACED = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3041, 0x30FF),
+    (0x31F0, 0x31FF),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+_BETWEEN, _INSIDE, _ALONE = range(3)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """For each character: between words, inside a word, or a word alone."""
+    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
+    kinds = np.fromiter((c[0] in "LMN" for c in categories), np.uint8, sys.maxunicode + 1)
+    for first, last in _UNSPACED:
+        kinds[first : last + 1] *= _ALONE
+    return kinds
+
+
+def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text of every word."""
     block = TextBlock(pc.utf8_lower(column))
-    starts, ends = block.runs(_IN_WORD[block.data])
-    return _HASHER.ranges(_HASHER.sums(block.data), starts, ends), block.owner(starts)
+    places = np.flatnonzero((block.data & 0xC0) != 0x80)  # first byte of each character
+    if len(places) == len(block.data):
+        kinds = _kinds()[block.data]
+    else:
+        kinds = _kinds()[np.frombuffer(block.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
+    inside, alone = kinds == _INSIDE, kinds == _ALONE
+    joined = inside[1:] & inside[:-1]  # with the character before
+    edges = np.searchsorted(places, block.offsets)
+    joined[edges[(edges > 0) & (edges < len(kinds))] - 1] = False
+    starts = places[alone | (inside & ~np.append(False, joined)[: len(kinds)])]
+    ends = np.append(places, len(block.data))[1:][alone | (inside & ~np.append(joined, False)[: len(kinds)])]
+    return _HASHER.hashes(block.data, starts, ends), block.owner(starts)
+
 
+def _extended(runs: np.ndarray, words: np.ndarray, at: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Hashes of runs of ``high`` words from those of their first ``low``."""
+    for i in range(low, high):
+        runs = mix(runs * np.uint64(3) + words[at + i])
+    return runs
 
-def _runs(words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every run of three words in one text."""
-    at = np.flatnonzero(owners[SEED_WORDS - 1 :] == owners[: len(owners) - SEED_WORDS + 1])
-    joined = np.zeros(len(at), np.uint64)
-    for i in range(SEED_WORDS):
-        joined = mix(joined * np.uint64(3) + words[at + i])
-    return joined, at
+
+def _room(owners: np.ndarray) -> np.ndarray:
+    """How many words of its text stand from each word to the end."""
+    return np.searchsorted(owners, owners, side="right") - np.arange(len(owners))
 
 
 def align(items: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -94,41 +143,110 @@ def _slices(order: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
         start += max(1, _CELLS // wide)
 
 
+@dataclass
+class SeedLevel:
+    """Seeds of one length, and the runs of this length that longer seeds begin with."""
+
+    size: int
+    seeds: np.ndarray  # sorted hashes, with the item and place of each
+    items: np.ndarray
+    places: np.ndarray
+    longer: np.ndarray  # sorted hashes
+
+
+def seed_sizes(words: np.ndarray, owners: np.ndarray, least: int, shared_by: int) -> np.ndarray:
+    """How many words the seed has that starts at each word of the items; 0 for none."""
+    room = _room(owners)
+    sizes = np.zeros(len(words), np.int64)
+    at, size = np.flatnonzero(room >= least), least
+    runs = _extended(np.zeros(len(at), np.uint64), words, at, 0, size)
+    while len(at):
+        number = np.unique(runs, return_inverse=True)[1]
+        holders = np.unique(number * (owners[-1] + 1) + owners[at]) // (owners[-1] + 1)
+        common = np.bincount(holders)[number] > shared_by
+        sizes[at[~common]] = size
+        longer = size + max(1, size // 2)
+        at, runs = at[common & (room[at] >= longer)], runs[common & (room[at] >= longer)]
+        runs = _extended(runs, words, at, size, longer)
+        size = longer
+    # An item of nothing but common phrases is looked for as a whole.
+    starts = np.searchsorted(owners, np.setdiff1d(owners, owners[sizes > 0]))
+    sizes[starts] = room[starts]
+    return sizes
+
+
+def seed_levels(words: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> list[SeedLevel]:
+    """The seeds of all items, from the shortest to the longest."""
+    places = np.arange(len(words)) - np.searchsorted(owners, owners)
+    at, known, levels = np.flatnonzero(sizes), 0, []
+    runs = np.zeros(len(at), np.uint64)
+    for size in np.unique(sizes[at]).tolist():
+        runs = _extended(runs, words, at, known, size)
+        own = sizes[at] == size
+        seeds = at[own][np.argsort(runs[own], kind="stable")]
+        at, longer, known = at[~own], runs[~own], size
+        levels.append(SeedLevel(size, np.sort(runs[own]), owners[seeds], places[seeds], np.unique(longer)))
+        runs = longer
+    return levels
+
+
 @dataclass
 class ItemBlock:
-    """Some benchmark items: their words, and the seeds that lead to them."""
+    """Some different benchmark items: their ids, words, and the seeds that lead to them."""
 
-    ids: list
+    ids: list[list]
     words: np.ndarray
     starts: np.ndarray
-    runs: np.ndarray  # sorted hashes of runs, with the item and place of each
-    run_items: np.ndarray
-    run_places: np.ndarray
+    levels: list[SeedLevel]
+    exhaustive: bool
 
     @classmethod
-    def of(cls, ids: list, texts: list[str | None]) -> ItemBlock:
-        words, owners = _words(pa.array(texts, pa.string()))
-        starts = np.searchsorted(owners, np.arange(len(ids) + 1))
-        runs, at = _runs(words, owners)
-        order = np.argsort(runs, kind="stable")
-        return cls(ids, words, starts, runs[order], owners[at][order], (at - starts[owners[at]])[order])
+    def of(cls, ids: list, texts: list[str | None], exhaustive: bool = False) -> ItemBlock:
+        words, owners = words_of(pa.array(texts, pa.string()))
+        bounds = np.searchsorted(owners, np.arange(len(ids) + 1)).tolist()
+        equal: dict[bytes, list[int]] = {}
+        for i, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            if end - start >= SEED_WORDS:
+                equal.setdefault(words[start:end].tobytes(), []).append(i)
+        kept = np.isin(owners, [rows[0] for rows in equal.values()])
+        words, owners = words[kept], np.unique(owners[kept], return_inverse=True)[1]
+        starts = np.searchsorted(owners, np.arange(len(equal) + 1))
+        sizes = seed_sizes(words, owners, *((1, len(ids)) if exhaustive else (SEED_WORDS, SHARED_BY)))
+        own = [[ids[i] for i in rows] for rows in equal.values()]
+        return cls(own, words, starts, seed_levels(words, owners, sizes), exhaustive)
+
+    def _hits(self, words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each seed found in the texts: its first word there, its item and its place."""
+        room = _room(owners)
+        found = [np.zeros((3, 0), np.int64)]
+        at, runs, known = np.arange(len(words)), np.zeros(len(words), np.uint64), 0
+        for level in self.levels:
+            open_ = room[at] >= level.size
+            at, runs = at[open_], runs[open_]
+            runs = _extended(runs, words, at, known, level.size)
+            first = np.searchsorted(level.seeds, runs)
+            count = np.searchsorted(level.seeds, runs, side="right") - first
+            hits = np.flatnonzero(count)
+            count = count[hits]
+            seeds = np.repeat(first[hits] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            found.append(np.stack([np.repeat(at[hits], count), level.items[seeds], level.places[seeds]]))
+            if not len(level.longer):
+                break
+            where = np.searchsorted(level.longer, runs)
+            where[where == len(level.longer)] = 0
+            goes_on = level.longer[where] == runs
+            at, runs, known = at[goes_on], runs[goes_on], level.size
+        return tuple(np.concatenate(found, axis=1))
 
     def find(self, column: pa.Array, least_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, item and share of the full score of each copy, once for a pair."""
-        words, owners = _words(column)
-        runs, at = _runs(words, owners)
-        first = np.searchsorted(self.runs, runs, side="left")
-        found = np.searchsorted(self.runs, runs, side="right") - first
-        hits = np.flatnonzero(found)
-        found = found[hits]
-        seeds = np.repeat(first[hits] - np.concatenate([[0], np.cumsum(found)[:-1]]), found) + np.arange(found.sum())
-        at = np.repeat(at[hits], found)
-        item, text = self.run_items[seeds], owners[at]
-        begin = at - self.run_places[seeds]  # where the item would begin
+        words, owners = words_of(column)
+        at, item, place = self._hits(words, owners)
+        text, begin = owners[at], at - place  # where the item would begin
         sizes = np.diff(self.starts)
         order = np.lexsort((begin, item, text))
         item, text, begin = item[order], text[order], begin[order]
-        slack = sizes[item] // 4 + 4
+        slack = sizes[item] if self.exhaustive else sizes[item] // 4 + 4
         # Seeds that point to about the same place are one possible copy.
         new = np.ones(len(item), bool)
         new[1:] = (item[1:] != item[:-1]) | (text[1:] != text[:-1]) | (begin[1:] // slack[1:] != begin[:-1] // slack[1:])
@@ -163,7 +281,9 @@ def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, fill: int)
     return np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(fill))
 
 
-def item_blocks(benchmark: DataFrame, item_column: str, item_text: str) -> Iterator[tuple[ItemBlock, bool]]:
+def item_blocks(
+    benchmark: DataFrame, item_column: str, item_text: str, exhaustive: bool = False
+) -> Iterator[tuple[ItemBlock, bool]]:
     """The items with their seeds, in blocks of at most about ``BLOCK_BYTES``.
 
     The second value says whether it is the last block.
@@ -175,7 +295,7 @@ def item_blocks(benchmark: DataFrame, item_column: str, item_text: str) -> Itera
     # A running total would need one sorted task, so items are dealt out by hash.
     for number in range(count):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == number).orderBy("id", "text").collect()
-        yield ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows]), number == count - 1
+        yield ItemBlock.of([row["id"] for row in rows], [row["text"] for row in rows], exhaustive), number == count - 1
 
 
 def find_items(
@@ -186,6 +306,7 @@ def find_items(
     text_column: str = "text",
     item_column: str = "item_id",
     item_text_column: str = "text",
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Pairs of document and item with the ``score`` of the copy, 1 for a full one."""
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -196,14 +317,16 @@ def find_items(
     def pairs(block: ItemBlock) -> DataFrame:
         def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
             text, item, share = block.find(rows.column(1), least_share)
-            ids = pa.array([block.ids[i] for i in item.tolist()], item_type)
+            again = [len(block.ids[i]) for i in item.tolist()]  # once for each id of the item
+            text, share = np.repeat(text, again), np.repeat(share, again)
+            ids = pa.array([x for i in item.tolist() for x in block.ids[i]], item_type)
             return pa.RecordBatch.from_arrays(
                 [rows.column(0).take(pa.array(text)), ids, pa.array(share)], ["id", "item", "score"]
             )
 
         return map_texts(source, "text", schema, lambda: handle)
 
-    blocks = item_blocks(benchmark, item_column, item_text_column)
+    blocks = item_blocks(benchmark, item_column, item_text_column, exhaustive)
     found = [pairs(block) if last else keep(pairs(block)) for block, last in blocks]
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_column, "item": item_column})
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,10 @@ SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Texts are handled in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 1 << 20
 
+#: Longer ranges get a hash of another kind, as different strings of about 1,000
+#: bytes can be built that have equal sums whatever the seed.
+_LONG_RANGE = 256
+
 _IS_SPACE = np.isin(np.arange(256), SPACES)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -42,6 +47,7 @@ class RangeHasher:
     """
 
     def __init__(self, seed: int) -> None:
+        self._seed = seed
         self._codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
         self._base = int(mix(np.array([seed + 977], np.uint64))[0]) & ~7 | 3
         self._powers = np.ones(1, np.uint64)
@@ -66,6 +72,13 @@ class RangeHasher:
         """One hash for each byte range; equal bytes give equal hashes."""
         return mix((sums[ends] - sums[starts]) * self._inverses[starts])
 
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like :meth:`ranges`, for ranges of any length."""
+        found = self.ranges(self.sums(data), starts, ends)
+        for i in np.flatnonzero(ends - starts > _LONG_RANGE).tolist():
+            found[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]], self._seed)
+        return found
+
 
 class TextBlock:
     """The bytes of consecutive texts; a null text is an empty one."""
