@@ -13,7 +13,7 @@ never been there, so every decision can be taken back.
 
 Lines are compared by two independent 64-bit hashes of their key: the line
 without outer white space and with A-Z in lower case.  A null or empty text is
-one empty line.  A null id counts as the smallest one.  Rows with the same id
+one empty line, and comes back empty.  A null id counts as the smallest one.  Rows with the same id
 are one document for the choice of the largest, but count one by one.
 """
 
@@ -30,7 +30,15 @@ from pyspark.sql import functions as F
 
 from lexitag.llm.cuckoo import CuckooFilter
 from lexitag.llm.session import keep
-from lexitag.llm.shared_arrays import bits_for, map_array, new_folder, read_columns, save_array, shard_of
+from lexitag.llm.shared_arrays import (
+    bits_for,
+    find_pairs,
+    map_array,
+    new_folder,
+    read_columns,
+    save_array,
+    shard_of,
+)
 from lexitag.llm.text_arrays import RangeHasher, TextBlock, map_texts, sums_by
 
 _FIRST, _SECOND = RangeHasher(71), RangeHasher(72)
@@ -58,8 +66,8 @@ class TextLines:
         characters = block.characters()
         return cls(
             owners,
-            _FIRST.ranges(_FIRST.sums(block.data), starts, ends),
-            _SECOND.ranges(_SECOND.sums(block.data), starts, ends),
+            _FIRST.hashes(block.data, starts, ends),
+            _SECOND.hashes(block.data, starts, ends),
             characters[ends] - characters[starts] >= least_characters,
         )
 
@@ -137,7 +145,7 @@ class LineIndex:
                 marks = CuckooFilter(np.array(map_array(f"{shards[shard]}-filter.npy")))
                 order = np.lexsort((second, first))
                 first, second, last, n = first[order], second[order], last[order], n[order]
-                known = _match(first, second, table[0], table[1]) >= 0
+                known = find_pairs(first, second, table[0], table[1]) >= 0
                 marks.remove(table[0][known], table[1][known])
                 table = table[:, ~known]
             fresh = n >= least
@@ -171,7 +179,7 @@ class LineIndex:
         source = documents.select(*names) if counts else documents
 
         def handle(rows: pa.RecordBatch) -> pa.RecordBatch:
-            text = rows.column(text_column)
+            text = pc.fill_null(rows.column(text_column), "")
             ids = pc.fill_null(rows.column(id_column).cast(pa.int64()), _NO_ID).to_numpy(zero_copy_only=False)
             lines = TextLines.of(text, least)
             dropped = np.zeros(len(lines.first), bool)
@@ -181,7 +189,7 @@ class LineIndex:
             dropped[asked] = ids[lines.owners[asked]] < last
             hit = np.unique(lines.owners[dropped])
             if len(hit):
-                values = pc.fill_null(text, "").to_pylist()
+                values = text.to_pylist()
                 begins = np.searchsorted(lines.owners, hit)
                 for i, begin in zip(hit.tolist(), begins.tolist(), strict=True):
                     own = values[i].split("\n")
@@ -229,19 +237,6 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy("first", "second").agg(F.max("doc").alias("last"), F.count("*").alias("n"))
 
 
-def _match(first: np.ndarray, second: np.ndarray, asked_first: np.ndarray, asked_second: np.ndarray) -> np.ndarray:
-    """Where each asked key lies in arrays sorted by both hashes; -1 if absent."""
-    out = np.full(len(asked_first), -1, np.int64)
-    at, open_ = np.searchsorted(first, asked_first), np.arange(len(asked_first))
-    while len(open_ := open_[at[open_] < len(first)]):
-        open_ = open_[first[at[open_]] == asked_first[open_]]
-        same = second[at[open_]] == asked_second[open_]
-        out[open_[same]] = at[open_[same]]
-        open_ = open_[~same]
-        at[open_] += 1
-    return out
-
-
 def _largest_documents(bits: int, shards: dict[int, str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The largest document of each repeated line; the smallest number for others.
 
@@ -256,6 +251,6 @@ def _largest_documents(bits: int, shards: dict[int, str], first: np.ndarray, sec
             maybe = start + np.flatnonzero(marks.contains(first[start:end], second[start:end]))
             if len(maybe):
                 table = map_array(f"{shards[shard]}-lines.npy")
-                at = _match(table[0], table[1], first[maybe], second[maybe])
+                at = find_pairs(table[0], table[1], first[maybe], second[maybe])
                 last[maybe[at >= 0]] = table[2][at[at >= 0]].view(np.int64)
     return last

@@ -18,12 +18,12 @@ settled by the rank at the next cover place.  Neighbours that agree in 100
 bytes are copies, and only the earliest stays.  Memory is bounded by a bucket.
 
 An anchor with very many different contexts would fill a bucket.  Its strings
-are grouped as single rows instead, by the same rule.
+become single rows instead, and an aggregate finds the earliest of each.
 
 Matches never cross documents.  A null or empty text has no bytes.  Ids are
 whole numbers; a null id counts as the smallest.  Rows with one id are taken
 as copies that start at the same place, so none of them goes because of the
-other.  Anchors and contexts are told apart by 64-bit hashes.
+other.  Contexts and strings are told apart by 128-bit hashes.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitag.llm.session import keep
@@ -60,7 +60,7 @@ _MOST_CONTEXTS = 20_000
 _BUCKET_CONTEXTS = 20_000
 
 _NO_ID = -(1 << 63)
-_HASHER = RangeHasher(6)
+_HASHER, _SECOND = RangeHasher(6), RangeHasher(7)
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -111,17 +111,18 @@ class Anchors:
         low = np.maximum(self.places - _LEAD, offsets[self.owners])
         return low, np.minimum(self.places + STRING, offsets[self.owners + 1])
 
-    def contexts(self) -> np.ndarray:
-        """One hash for each context and where it is cut."""
+    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes for each context and where it is cut."""
         low, high = self.bounds()
         cut = mix((self.places - low + 1000 * (high - self.places)).astype(np.uint64))
-        return mix(_HASHER.ranges(self.sums, low, high) ^ cut)
+        second = _SECOND.ranges(_SECOND.sums(self.block.data), low, high) if len(low) else cut
+        return mix(_HASHER.ranges(self.sums, low, high) ^ cut), mix(second ^ cut)
 
-    def first_in_text(self, contexts: np.ndarray) -> np.ndarray:
+    def first_in_text(self, *contexts: np.ndarray) -> np.ndarray:
         """Whether each context is the first of its kind in its text."""
-        order = np.lexsort((self.places, contexts, self.owners))
+        order = np.lexsort((self.places, *contexts, self.owners))
         new = np.ones(len(order), bool)
-        new[1:] = (contexts[order][1:] != contexts[order][:-1]) | (self.owners[order][1:] != self.owners[order][:-1])
+        new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (*contexts, self.owners)], axis=0)
         first = np.zeros(len(order), bool)
         first[order] = new
         return first
@@ -201,19 +202,20 @@ class PassageIndex:
         def find_contexts(rows: pa.RecordBatch) -> pa.RecordBatch:
             own = Anchors.of(rows.column(1))
             own = own.only(np.flatnonzero(look_up(anchors, own.keys)[0] >= 0))
-            keys = own.contexts()
-            first = own.first_in_text(keys)
+            keys, second = own.contexts()
+            first = own.first_in_text(keys, second)
             ids = rows.column(0).to_numpy(zero_copy_only=False)[own.owners]
-            columns = keys.view(np.int64)[first], own.keys.view(np.int64)[first], ids[first]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "anchor", "doc"])
+            columns = *(x.view(np.int64)[first] for x in (keys, second, own.keys)), ids[first]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "second", "anchor", "doc"])
 
-        found = map_texts(source, "text", "key long, anchor long, doc long", lambda: find_contexts)
-        different = keep(found.groupBy("key").agg(F.min("anchor").alias("anchor"), F.min("doc").alias("doc")))
+        found = map_texts(source, "text", "key long, second long, anchor long, doc long", lambda: find_contexts)
+        earliest = F.min("anchor").alias("anchor"), F.min("doc").alias("doc")
+        different = keep(found.groupBy("key", "second").agg(*earliest))
         # An anchor with one context has no other strings to compare.
         kinds = different.groupBy("anchor").count().where("count > 1")
         kind = F.when(F.col("count") > _MOST_CONTEXTS, 2).when(F.col("count") > 1, 1).otherwise(0)
-        labelled = keep(different.join(kinds, "anchor", "left").select("key", "doc", kind.alias("kind")))
-        contexts = write_table(labelled, labelled.count(), {"doc": "int64", "kind": "uint8"})
+        labelled = keep(different.join(kinds, "anchor", "left").select("key", "second", "doc", kind.alias("kind")))
+        contexts = write_table(labelled, labelled.count(), {"second": "uint64", "doc": "int64", "kind": "uint8"})
 
         def read_contexts(rows: pa.RecordBatch) -> pa.RecordBatch | None:
             own, keys, firsts, kinds = _known_contexts(rows, anchors, contexts)
@@ -249,7 +251,7 @@ class PassageIndex:
         sorted_rows = few.drop("many").repartition("anchor").sortWithinPartitions("anchor", "doc", "place")
         copies = sorted_rows.mapInArrow(_sort_buckets, "key long, copies long")
         if has_many:
-            copies = copies.unionByName(_copies_by_row(texts.where("many")))
+            copies = copies.unionByName(_copies_by_row(keep(texts.where("many"))))
         copies = keep(copies)
         return cls(anchors, contexts, write_table(copies, copies.count(), {"copies": "int64"}))
 
@@ -290,6 +292,7 @@ class PassageIndex:
         low, high = own.bounds()
         begin = own.places - _LEAD
         asked = np.flatnonzero(firsts & (kinds > 0))
+        # All strings of a context that is not the first of its kind are copies.
         copies = np.where(firsts, 0, -1)
         copies[asked] = look_up(self.copies, keys[asked], "copies")[1]
         depth = np.zeros(len(own.block.data) + 1, np.int64)
@@ -312,13 +315,18 @@ def _source(documents: DataFrame, id_column: str, text_column: str) -> DataFrame
 def _known_contexts(
     rows: pa.RecordBatch, anchors: SharedTable, contexts: SharedTable
 ) -> tuple[Anchors, np.ndarray, np.ndarray, np.ndarray]:
-    """Repeated anchors, their contexts, whether these are the first, and their kind."""
+    """Repeated anchors, their contexts, whether these are the first, and their kind.
+
+    From here on a context goes by its row in the table, spread over 64 bits.
+    """
     own = Anchors.of(rows.column(1))
     own = own.only(np.flatnonzero(look_up(anchors, own.keys)[0] >= 0))
-    keys = own.contexts()
-    _, doc, kind = look_up(contexts, keys, "doc", "kind")
+    keys, second = own.contexts()
+    order, back = np.argsort(keys), np.empty(len(keys), np.int64)
+    back[order] = np.arange(len(keys))
+    row, doc, kind = (x[back] for x in contexts.find(keys[order], ["doc", "kind"], second[order]))
     ids = rows.column(0).to_numpy(zero_copy_only=False)[own.owners]
-    return own, keys, own.first_in_text(keys) & (ids == doc), kind
+    return own, mix(row.astype(np.uint64)), own.first_in_text(row) & (ids == doc), kind
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,20 +370,25 @@ def _copies_by_row(texts: DataFrame) -> DataFrame:
                 part = batch.slice(first, 5_000)
                 data = np.frombuffer(b"".join(part.column(6).to_pylist()), np.uint8)
                 low, high = part.column(4).to_numpy(), part.column(5).to_numpy()
-                sums = _HASHER.sums(data)
                 row, start = np.nonzero(
                     (low[:, None] <= np.arange(_STRINGS)) & (high[:, None] >= np.arange(_STRINGS) + STRING)
                 )
                 begin = row * _CONTEXT + start
-                keys = _HASHER.ranges(sums, begin, begin + STRING) ^ mix(start.astype(np.uint64))
+                keys = (hasher.ranges(hasher.sums(data), begin, begin + STRING) for hasher in (_HASHER, _SECOND))
                 picked = part.select(["anchor", "context", "doc", "place"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), *picked.columns, pa.array(start)],
-                    ["string", "anchor", "context", "doc", "place", "start"],
+                    [*(pa.array(key.view(np.int64)) for key in keys), *picked.columns, pa.array(start)],
+                    ["string", "second", "anchor", "context", "doc", "place", "start"],
                 )
 
-    rows = texts.mapInArrow(strings, "string long, anchor long, context long, doc long, place long, start long")
-    earliest = Window.partitionBy("string", "anchor").orderBy("doc", "place")
-    later = rows.withColumn("number", F.row_number().over(earliest)).where("number > 1")
+    columns = ("string", "second", "anchor", "context", "doc", "place", "start")
+    rows = texts.mapInArrow(strings, ", ".join(f"{name} long" for name in columns))
+    earliest = F.min(F.struct("doc", "place", "context", "start")).alias("first")
+    firsts = rows.groupBy("string", "second", "anchor", "start").agg(earliest).select("first.*")
     bit = F.expr("shiftleft(1L, cast(start as int))")
-    return later.groupBy(F.col("context").alias("key")).agg(F.bit_or(bit).alias("copies"))
+    own = firsts.groupBy("context").agg(F.bit_or(bit).alias("own"))
+    # Strings that fit into the context, without those that are the earliest of their kind.
+    fitting = F.expr(f"if(high - low < {STRING}, 0L, shiftleft(1L, high - {STRING - 1}) - shiftleft(1L, low))")
+    copies = fitting.bitwiseAND(F.bitwise_not(F.coalesce("own", F.lit(0).cast("long"))))
+    found = texts.select("context", "low", "high").join(own, "context", "left")
+    return found.select(F.col("context").alias("key"), copies.alias("copies")).where("copies != 0")

@@ -90,9 +90,25 @@ def read_columns(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray] | None:
     return [np.concatenate(column) for column in zip(*parts, strict=True)] if parts else None
 
 
+def find_pairs(first: np.ndarray, second: np.ndarray, asked_first: np.ndarray, asked_second: np.ndarray) -> np.ndarray:
+    """Where each asked key lies in arrays sorted by both hashes; -1 if absent."""
+    out = np.full(len(asked_first), -1, np.int64)
+    at, open_ = np.searchsorted(first, asked_first), np.arange(len(asked_first))
+    while len(open_ := open_[at[open_] < len(first)]):
+        open_ = open_[first[at[open_]] == asked_first[open_]]
+        same = second[at[open_]] == asked_second[open_]
+        out[open_[same]] = at[open_[same]]
+        open_ = open_[~same]
+        at[open_] += 1
+    return out
+
+
 @dataclass
 class SharedTable:
-    """Values for 64-bit keys, in sorted shards by the leading bits of the key."""
+    """Values for 64-bit keys, in sorted shards by the leading bits of the key.
+
+    A table with a column ``second`` has keys of 128 bits.
+    """
 
     folder: str
     bits: int
@@ -108,10 +124,11 @@ class SharedTable:
             total += self.rows[shard]
         return out
 
-    def find(self, keys: np.ndarray, columns: Iterable[str]) -> list[np.ndarray]:
+    def find(self, keys: np.ndarray, columns: Iterable[str], second: np.ndarray | None = None) -> list[np.ndarray]:
         """The row number of each key, -1 if absent, and its values, 0 if absent.
 
-        ``keys`` are sorted unsigned numbers.
+        ``keys`` are sorted unsigned numbers, with their ``second`` halves if
+        the table has them.
         """
         columns = list(columns)
         where = np.full(len(keys), -1, np.int64)
@@ -124,9 +141,13 @@ class SharedTable:
                 continue
             known = map_array(f"{self.folder}/key-{shard}.npy")
             asked = keys[start:end]
-            at = np.searchsorted(known, asked)
-            at[at == len(known)] = 0
-            hit = np.flatnonzero(known[at] == asked)
+            if second is None:
+                at = np.searchsorted(known, asked)
+                at[at == len(known)] = 0
+                hit = np.flatnonzero(known[at] == asked)
+            else:
+                at = find_pairs(known, map_array(f"{self.folder}/second-{shard}.npy"), asked, second[start:end])
+                hit = np.flatnonzero(at >= 0)
             where[start + hit] = first[shard] + at[hit]
             for name, value in zip(columns, values, strict=True):
                 value[start + hit] = map_array(f"{self.folder}/{name}-{shard}.npy")[at[hit]]
@@ -134,9 +155,9 @@ class SharedTable:
 
 
 def write_table(frame: DataFrame, rows: int, columns: dict[str, str]) -> SharedTable:
-    """Write a frame with a distinct ``key`` column and value columns.
+    """Write a frame with a ``key`` column and value columns.
 
-    ``rows`` is its row count, which sets the number of shards; ``columns``
+    Keys are distinct, if need be together with a column ``second``.  ``rows`` is its row count, which sets the number of shards; ``columns``
     gives the array type of each value column.
     """
     table = SharedTable(new_folder(frame.sparkSession), bits_for(rows), columns)
@@ -147,7 +168,9 @@ def write_table(frame: DataFrame, rows: int, columns: dict[str, str]) -> SharedT
         if found is None:
             return
         keys = found[0].view(np.uint64)
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
+        if "second" in columns:
+            order = np.lexsort((found[1 + list(columns).index("second")].view(np.uint64), keys))
         shard = int(keys[0]) >> (64 - bits)
         save_array(f"{folder}/key-{shard}.npy", keys[order])
         for (name, kind), values in zip(columns.items(), found[1:], strict=True):
