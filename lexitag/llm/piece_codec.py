@@ -24,8 +24,9 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from heapq import heappop, heappush, nsmallest
+from heapq import nsmallest
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,8 @@ _LONGEST_IN_BATCH = 40
 #: Texts encoded together, in bytes.
 _BATCH_BYTES = 4 << 20
 
+_FIRST_TWO = itemgetter(0, 1)
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bits of a hash behind its first 20.
@@ -93,54 +96,67 @@ class PieceLattice:
         if len(codes) != len(self.edges):
             raise ValueError("two pieces have the same hash")
         self.longest = max(map(len, self.edges), default=1)
-        # The longest piece that begins with each two characters.
+        # The longest piece that begins, and that ends, with each two characters.
         self.reach: dict[str, int] = {}
+        self.tail: dict[str, int] = {}
         for piece in self.edges:
             self.reach[piece[:2]] = max(self.reach.get(piece[:2], 0), len(piece))
+            self.tail[piece[-2:]] = max(self.tail.get(piece[-2:], 0), len(piece))
         self.byte_score = min((score for _, score in self.edges.values()), default=0) - _BYTE_PENALTY
 
     def search(self, part: str, n: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``n`` best segmentations of ``part``: scores and ids, best first."""
-        size, edges, reach = len(part), self.edges.get, self.reach.get
-        arriving: list[list[tuple[int, int, int]]] = [[] for _ in range(size + 1)]
+        size, edges, reach, tail = len(part), self.edges.get, self.reach.get, self.tail.get
         best = [-math.inf] * (size + 1)
         best[0] = 0
         for start in range(size):
             here = best[start]
             edge = edges(part[start])
-            if edge is None:  # byte pieces, marked by a negative id
-                edge = (-1 - start, self.byte_score * len(_utf8(part[start])))
             end = start + 1
-            arriving[end].append((start, *edge))
-            if here + edge[1] > best[end]:
-                best[end] = here + edge[1]
+            score = here + (self.byte_score * len(_utf8(part[start])) if edge is None else edge[1])
+            if score > best[end]:
+                best[end] = score
             for end in range(start + 2, min(size, start + reach(part[start : start + 2], 0)) + 1):
                 edge = edges(part[start:end])
-                if edge is not None:
-                    arriving[end].append((start, *edge))
-                    if here + edge[1] > best[end]:
-                        best[end] = here + edge[1]
-        queue: list[tuple[int, int, int, tuple[int, ...]]] = [(-best[size], 0, size, ())]
-        results = []
+                if edge is not None and here + edge[1] > best[end]:
+                    best[end] = here + edge[1]
+        # Each hypothesis: minus its best whole score, its age, where it begins,
+        # minus the score of what follows, and a link to its pieces.
+        queue: list[tuple[int, int, int, int, tuple | None]] = [(-best[size], 0, size, 0, None)]
+        results: list[tuple[int, tuple[int, ...]]] = []
         order = 0
         while queue:
-            known, _, end, ids = heappop(queue)
+            known, _, end, behind, link = queue.pop(0)
             if not end:
-                results.append((-known, self._spell(part, ids) if min(ids) < 0 else ids))
+                results.append((-known, self._spell(part, link)))
                 if len(results) == n:
                     break
                 continue
-            behind = known + best[end]  # minus the score of what follows
-            for start, piece, score in arriving[end]:
+            longest = min(end, max(1, tail(part[max(0, end - 2) : end], 0)))
+            for start in range(end - longest, end):
+                edge = edges(part[start:end])
+                if edge is None:
+                    if start < end - 1:
+                        continue
+                    # Byte pieces, marked by a negative id.
+                    edge = (-1 - start, self.byte_score * len(_utf8(part[start])))
                 order -= 1  # of equal hypotheses, the newest goes on first
-                heappush(queue, (behind - score - best[start], order, start, (piece, *ids)))
+                queue.append((behind - edge[1] - best[start], order, start, behind - edge[1], (edge[0], link)))
+            # Every hypothesis leads to a result of its own, so no more than this many can count.
+            queue.sort(key=_FIRST_TWO)
+            del queue[n - len(results) :]
         return results
 
-    def _spell(self, part: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        """Put byte ids in the place of characters that no piece covers."""
-        return tuple(
-            x for i in ids for x in ([i] if i >= 0 else map(self.byte_ids.__getitem__, _utf8(part[-1 - i])))
-        )
+    def _spell(self, part: str, link: tuple | None) -> tuple[int, ...]:
+        """The linked ids, with byte ids in the place of characters that no piece covers."""
+        ids: list[int] = []
+        while link is not None:
+            piece, link = link
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += map(self.byte_ids.__getitem__, _utf8(part[-1 - piece]))
+        return tuple(ids)
 
     def best(self, parts: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
         """For each part the best ids, their score, and the loss of the runner-up.
