@@ -72,6 +72,8 @@ class ChatCodec:
         pairs = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._bpe = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        # A pattern without a look-ahead, so that a run of any length is one match.
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=vocabulary, special_tokens={})
         self.first_mark = max(vocabulary.values()) + 1
 
     def encode(self, text: str) -> list[int]:
@@ -81,7 +83,7 @@ class ChatCodec:
         start = 0
         for space in _LONG_SPACE.finditer(text):
             ids += self._encode_part(text[start : space.start()])
-            ids += self._bpe._encode_single_piece(space[0])
+            ids += self._spaces.encode_ordinary(space[0])
             start = space.end()
         return ids + self._encode_part(text[start:])
 

@@ -44,7 +44,7 @@ def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     block = TextBlock(column, lower=True)
     starts, ends = block.words()
     owners = block.owner(starts)
-    words = _HASHER.ranges(_HASHER.sums(block.data), starts, ends)
+    words = _HASHER.hashes(block.data, starts, ends)
     stops = np.searchsorted(owners, np.arange(len(block)), side="right")
     tokens = np.insert(words, stops, _END)
     begins = np.concatenate([[0], stops[:-1] + np.arange(1, len(block))]).astype(np.int64)

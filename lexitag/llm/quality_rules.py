@@ -112,9 +112,8 @@ def text_statistics(column: pa.Array, limits: QualityLimits) -> dict[str, np.nda
     starts, ends = block.words()
     owners = block.owner(starts)
     characters = block.characters()
-    sums = _HASHER.sums(block.data)
     n_words = sums_by(owners, size)
-    repeats = repeat_lengths(_HASHER.ranges(sums, starts, ends), owners)
+    repeats = repeat_lengths(_HASHER.hashes(block.data, starts, ends), owners)
 
     window = np.flatnonzero(repeats >= limits.repeated_window)
     in_window = covered(window, np.full(len(window), limits.repeated_window), len(starts))
@@ -127,7 +126,7 @@ def text_statistics(column: pa.Array, limits: QualityLimits) -> dict[str, np.nda
     line_starts, line_ends, line_owners = block.lines()
     has_word = np.searchsorted(starts, line_starts) < np.searchsorted(starts, line_ends)
     line_owners = line_owners[has_word]
-    lines = _HASHER.ranges(sums, line_starts[has_word], line_ends[has_word])
+    lines = _HASHER.hashes(block.data, line_starts[has_word], line_ends[has_word])
     order = np.lexsort((lines, line_owners))
     again = (lines[order][1:] == lines[order][:-1]) & (line_owners[order][1:] == line_owners[order][:-1])
 
@@ -138,18 +137,18 @@ def text_statistics(column: pa.Array, limits: QualityLimits) -> dict[str, np.nda
         "n_symbols": sums_by(block.owner(np.flatnonzero(_IS_SYMBOL[block.data])), size),
         "n_dup_lines": sums_by(line_owners[order][1:][again], size),
         "n_repeat_words": n_repeat_words,
-        "n_passage_words": n_passage_words,
-        "longest_passage": longest,
         "base_failed": failed,
         "kept": ~failed
         & (100 * n_passage_words <= limits.passage_percent * n_words)
         & (longest <= limits.longest_passage),
+        "n_passage_words": n_passage_words,
+        "longest_passage": longest,
     }
 
 
 _STATISTICS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_passage_words long, longest_passage long, base_failed boolean, kept boolean"
+    "base_failed boolean, kept boolean, n_passage_words long, longest_passage long"
 )
 
 

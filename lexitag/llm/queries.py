@@ -66,9 +66,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda s: s["kind"] != KINDS.index("random"))
     return found.select(
         "doc_id",
-        *[_count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[_count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "random"],
         F.sha2(_listed(by_pattern), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
+        _count("random").alias("n_random"),
     )
 
 

@@ -28,6 +28,7 @@ from lexitag.llm.piece_codec import PieceDecoder, PieceEncoder, PieceLattice, ap
 from lexitag.llm.quality_rules import QualityLimits, keep_good_texts, quality_report, text_statistics
 from lexitag.llm.repeated_passages import PassageIndex
 from lexitag.llm.secret_scan import KINDS, find_secrets, looks_random
+from lexitag.llm.text_arrays import RangeHasher
 from lexitag.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -213,7 +214,7 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert found.keys() == {(1, 7), (2, 7)} and found[1, 7] == 1.0
     assert sorted(r["doc_id"] for r in drop_documents_with_items(docs, bench).collect()) == [3, 4, 5]
     assert drop_documents_with_items(docs, bench.limit(0)).count() == 5
-    assert len(ItemBlock.of([1], ["one two"]).runs) == 0
+    assert ItemBlock.of([1], ["one two"]).levels == []
 
 
 @pytest.mark.parametrize("beside_exact_copy", [False, True])
@@ -292,6 +293,19 @@ def test_line_dedup_and_its_reversal(spark):
     assert texts(back, early) == without_repeated_lines(early)
 
 
+def test_lines_built_to_have_equal_sums_stay_apart(spark):
+    # The Thue-Morse sequence and its opposite, made up to defeat sums of powers.
+    line = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = line.translate({97: 98, 98: 97})
+    data = np.frombuffer((line + other).encode(), np.uint8)
+    hasher, starts = RangeHasher(71), np.array([0, 4096])
+    assert len(set(hasher.ranges(hasher.sums(data), starts, starts + 4096).tolist())) == 1
+    assert len(set(hasher.hashes(data, starts, starts + 4096).tolist())) == 2
+    rows = [(1, line), (2, line), (3, other), (4, other), (5, None)]
+    index = LineIndex.build(frame := spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, index.drop_lines(frame).collect())) == [*rows[:4], (5, "")]
+
+
 def test_cuckoo_filter_forgets_what_was_removed():
     keys = np.random.default_rng(1).integers(0, 1 << 63, (2, 30_000)).astype(np.uint64)
     marks = CuckooFilter.sized_for(20_000)
