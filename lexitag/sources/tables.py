@@ -21,6 +21,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Fail if Parquet data lacks a column.
+
+    With a declared schema Spark would read an absent column as nulls.
+    """
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    absent = [column for column in columns if column.lower() not in stored]
+    if absent:
+        raise ValueError(f"table {path} has no column {', '.join(absent)}")
+
+
 def read_table(
     spark: SparkSession,
     folder: str,
@@ -35,11 +46,7 @@ def read_table(
     """
     declared = schema or SCHEMAS[name]
     path = table_path(folder, name)
-    # With a declared schema Spark reads an absent column as nulls.
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    absent = [column for column in columns or declared.names if column.lower() not in stored]
-    if absent:
-        raise ValueError(f"table {name} in {folder} has no column {', '.join(absent)}")
+    require_columns(spark, path, columns or declared.names)
     df = spark.read.schema(declared).parquet(path)
     return df.select(*columns) if columns else df
 

@@ -9,38 +9,23 @@ own checkpoint this makes the appends exactly-once.
 
 The dictionary is read once when the stream starts and checkpointed, so it
 stays fixed for the run even if the table changes underneath.
+
+A batch with a file that lacks the name column stops the stream before anything
+is recorded, so the file is read again once it is mended.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import Future
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitag.operators.state import pending_names
 from lexitag.operators.vocabulary import build_vocabulary
 from lexitag.plans.incremental import MatchOptions, match_rows
 from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable
-from lexitag.sources.schemas import SCHEMAS
-from lexitag.sources.tables import is_directory, table_path
-
-
-def read_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Read table ``name`` of ``folder`` as a file stream with its declared schema.
-
-    A table stored as a directory is streamed file by file; a table stored as
-    one file is picked out of its folder with a file-name filter.
-    """
-    path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+from lexitag.streaming.table_stream import check_files, pick_columns
 
 
 def append_batch_matches(
@@ -111,10 +96,11 @@ def start_match_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         app = application or f"stream:{query_id.result()}"
+        check_files(batch, ["strain"])
         append_batch_matches(table, batch, batch_id, fixed, application=app, options=options)
 
     writer = (
-        listings.select("strain")
+        pick_columns(listings, ["strain"])
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_location)
     )

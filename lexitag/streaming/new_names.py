@@ -13,15 +13,15 @@ watermark to evict state: the state is the partial table itself.
 
 from __future__ import annotations
 
-from concurrent.futures import Future
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from lexitag.operators.vocabulary import key_of_counted
-from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable
+from lexitag.sources.lookup_store import LookupTable
+from lexitag.streaming.append_stream import start_append_stream
+from lexitag.streaming.table_stream import check_files, pick_columns
 
 PARTIALS = StructType(
     [
@@ -79,41 +79,23 @@ def start_new_names_stream(
     Once the batches leave more than ``max_parts`` data folders the small ones
     are merged.  Batches are recorded as in the match stream.
     """
-    query_id: Future[str] = Future()
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        app = application or f"stream:{query_id.result()}"
-        for _ in range(max_attempts):
-            snap = partials.snapshot()
-            done = snap.last_txn(app)
-            if done is not None and int(done) >= batch_id:
-                return
-            try:
-                snap = partials.commit(
-                    snap, batch_partials(batch), "append", txn=(app, str(batch_id))
-                )
-            except ConcurrentCommitError:
-                continue
-            if max_parts is not None and len(snap.parts) > max_parts:
-                try:
-                    partials.compact(small_bytes=SMALL_PART_BYTES)
-                except ConcurrentCommitError:
-                    pass
-            return
-        raise ConcurrentCommitError(f"batch {batch_id} kept conflicting on {partials.root}")
-
-    writer = (
-        listings.select("listing_id", "strain", "loaded_at")
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint_location)
+    columns = ["listing_id", "strain", "loaded_at"]
+
+    def partials_of(batch: DataFrame) -> DataFrame:
+        check_files(batch, columns)
+        return batch_partials(batch)
+
+    return start_append_stream(
+        pick_columns(listings, columns),
+        partials,
+        checkpoint_location,
+        partials_of,
+        application=application,
+        available_now=available_now,
+        processing_time=processing_time,
+        max_attempts=max_attempts,
+        max_parts=max_parts,
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
-    query_id.set_result(query.id)
-    return query
 
 
 def new_names_report(partials: LookupTable, lookup: DataFrame) -> DataFrame:

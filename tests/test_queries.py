@@ -7,12 +7,12 @@ import re
 
 import pytest
 
-from lexitag.plans import audits, estimates, market, refine, rematch, shared_tables, stages
+from lexitag.plans import audits, estimates, market, refine, rematch, shared_tables, shelf, stages
 from tests.conftest import data_dir
 from tests.helpers import duckdb_bag, duckdb_rows, spark_bag
 
 PAIRS = []
-for _module in (stages, audits, shared_tables, market, refine, rematch):
+for _module in (stages, audits, shared_tables, market, refine, rematch, shelf):
     for _name in sorted(dir(_module)):
         if _name.endswith("_SQL") and not _name.startswith("_") and _name != "MATCH_STAGES_SQL":
             _fn = getattr(_module, _name[:-4].lower())
