@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         )
         out.update(
             published=result.published, version=result.snapshot.version,
-            pending=result.pending, new_rows=result.new_rows,
+            pending=result.pending, new_rows=result.new_rows, stages=result.stages,
         )
     elif args.command == "rebuild":
         table = LookupTable(spark, args.lookup)

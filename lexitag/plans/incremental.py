@@ -20,8 +20,8 @@ drivers:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ from lexitag.operators.containment import (
     containment_join,
     master_names,
 )
-from lexitag.operators.state import merge_state, pending_names
+from lexitag.operators.stage_counts import pending_with_counts, stage_sizes
+from lexitag.operators.state import merge_state
 from lexitag.operators.vocabulary import build_vocabulary, union_sources
 from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable, Snapshot
 from lexitag.sources.schemas import MASTER_TABLE, SOURCE_TABLES
@@ -54,6 +55,9 @@ class RunResult:
 
     ``new_rows`` counts the rows the run added (matches plus '' markers); it
     is observed while the rows are written, so it costs no extra pass.
+    ``stages`` holds the size of every stage: the distinct raw names of each
+    source, ``vocabulary``, ``seen`` (names in the table before), ``pending`` and
+    ``output`` (rows of the table after the run).
     """
 
     published: bool
@@ -61,6 +65,7 @@ class RunResult:
     pending: int
     attempts: int
     new_rows: int = 0
+    stages: dict[str, int] = field(default_factory=dict)
 
 
 def match_rows(names: DataFrame, masters: DataFrame, options: MatchOptions = MatchOptions()) -> DataFrame:
@@ -77,7 +82,7 @@ def match_rows(names: DataFrame, masters: DataFrame, options: MatchOptions = Mat
 
 def match_new_names(
     table: LookupTable,
-    raw_names: DataFrame,
+    raw_names: DataFrame | Mapping[str, DataFrame],
     read_masters: Callable[[], DataFrame],
     *,
     history: str = "preserve",
@@ -89,8 +94,8 @@ def match_new_names(
 ) -> RunResult:
     """Run one incremental match of ``raw_names`` against ``table``.
 
-    ``raw_names`` has a ``strain`` column of raw names from any number of
-    sources.  ``read_masters`` returns the dictionary, with the entries in
+    ``raw_names`` has a ``strain`` column of raw names; a mapping of several such
+    frames also has their names counted apart.  ``read_masters`` returns the dictionary, with the entries in
     ``strain``; it is called only when some key is pending, so a run with
     nothing to do neither reads the dictionary nor writes.
 
@@ -105,16 +110,18 @@ def match_new_names(
     """
     if history not in ("preserve", "keys_only"):
         raise ValueError(f"unknown history mode {history!r}")
-    vocabulary = build_vocabulary(raw_names)
+    sources = raw_names if isinstance(raw_names, Mapping) else {"names": raw_names}
     for attempt in range(1, max_attempts + 1):
         base = table.snapshot()
         state = base.frame()
         # Materialise the pending keys once in the shared checkpoint folder:
-        # the count, the match and the publish all read this copy.
-        pending = pending_names(vocabulary, state).checkpoint()
-        n_pending = pending.count()
+        # the counts, the match and the publish all read this copy.
+        found = pending_with_counts(sources, state).checkpoint()
+        sizes = {row["stage"]: row["n"] for row in stage_sizes(found, sources).collect()}
+        n_pending, before = sizes["pending"], sizes.pop("state")
         if n_pending == 0:
-            return RunResult(False, base, 0, attempt)
+            return RunResult(False, base, 0, attempt, stages=sizes | {"output": before})
+        pending = found.where(F.col("strain").isNotNull()).select("strain")
         observed = Observation(f"new-rows-{attempt}")
         delta = match_rows(pending, master_names(read_masters()), options).observe(
             observed, F.count(F.lit(1)).alias("rows")
@@ -132,7 +139,9 @@ def match_new_names(
                 snap = table.compact(SMALL_PART_BYTES)
             except ConcurrentCommitError:
                 pass
-        return RunResult(True, snap, n_pending, attempt, int(observed.get["rows"]))
+        new_rows = int(observed.get["rows"])
+        output = (before if history == "preserve" else sizes["seen"]) + new_rows
+        return RunResult(True, snap, n_pending, attempt, new_rows, sizes | {"output": output})
     raise ConcurrentCommitError(f"gave up after {max_attempts} conflicting commits on {table.root}")
 
 
@@ -158,7 +167,7 @@ def run_incremental_match(
     """The whole job over the named tables of ``folder``."""
     return match_new_names(
         table,
-        read_raw_names(spark, folder, sources),
+        source_names(spark, folder, sources),
         lambda: read_table(spark, folder, master_table, ["strain"]),
         history=history,
         rewrite=rewrite,

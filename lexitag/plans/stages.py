@@ -8,8 +8,6 @@ their names); the tests compare the two.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +16,12 @@ from lexitag.functions.normalize import strip_non_alnum as keep_ascii_alnum
 from lexitag.operators.containment import candidate_pairs, master_names, unmatched_names
 from lexitag.operators.containment import match_positions as add_positions
 from lexitag.operators.containment import tag_unmatched as mark_unmatched
+from lexitag.operators.stage_counts import pending_with_counts, stage_sizes
 from lexitag.operators.state import union_missing_columns as stack_missing_columns
 from lexitag.operators.vocabulary import distinct_per_source, nonempty_keys
 from lexitag.plans.context import MatchContext
 from lexitag.sources.schemas import SOURCE_TABLES
+from lexitag.sources.shared_folder import shared_folder
 from lexitag.sources.tables import read_table
 
 # The stages of one run, as common table expressions over the named tables.
@@ -146,24 +146,19 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every stage of one run, as ``(stage, n)`` rows.
 
     Distinct raw names per source (null counted once), the vocabulary, the
-    handled names, the pending keys, and the rows the run would publish.
+    handled names, the pending keys, and the rows the run would publish.  Each
+    table is read once; what the counts need is kept in the checkpoint folder.
     """
     ctx = MatchContext(spark, folder)
-
-    def count_of(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "n")
-
-    parts = [
-        count_of(name, df.select("strain").distinct()) for name, df in ctx.source_frames().items()
-    ]
-    pending = ctx.pending()
-    parts += [
-        count_of("vocabulary", ctx.vocabulary()),
-        count_of("seen", ctx.seen()),
-        count_of("pending", pending),
-        count_of("output", ctx.state().select("strain").unionByName(ctx.delta(pending).select("strain"))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    sources = ctx.source_frames()
+    shared_folder(spark)
+    found = pending_with_counts(sources, ctx.state()).checkpoint()
+    sizes = stage_sizes(found, sources)
+    new_rows = ctx.delta(found.where(F.col("strain").isNotNull()).select("strain"))
+    output = new_rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit("output").alias("stage"), "n")
+    # The run publishes its new rows behind those of the lookup table.
+    stage = F.when(F.col("stage") == "state", "output").otherwise(F.col("stage"))
+    return sizes.unionByName(output).groupBy(stage.alias("stage")).agg(F.sum("n").alias("n"))
 
 
 RUN_COUNTS_SQL = MATCH_STAGES_SQL + """

@@ -14,7 +14,10 @@ from lexitag.plans.incremental import (
     rebuild_lookup_table,
     run_incremental_match,
 )
+from lexitag.plans import stages
 from lexitag.sources import LookupTable
+from lexitag.sources.tables import read_table
+from tests.conftest import data_dir
 
 # Names, dictionary and lookup rows below are made up for the test.
 RETAIL = ["Blue Dream", "blue dream", "OG Kush #18", "Sour Diesel", "Sour Diesel"]
@@ -67,6 +70,9 @@ def test_golden_run_preserve(spark, scratch, rewrite):
     before = table.versions()
     again = match_new_names(table, raw(spark), no_dictionary)
     assert not again.published and table.versions() == before
+    output = len(STATE + DELTA)
+    assert res.stages == {"names": 12, "vocabulary": 7, "seen": 2, "pending": 6, "output": output}
+    assert again.stages == {"names": 12, "vocabulary": 7, "seen": 8, "pending": 0, "output": output}
 
 
 def test_golden_run_keys_only(spark, scratch):
@@ -166,3 +172,14 @@ def test_appends_compact_past_the_folder_limit(spark, scratch):
     match_new_names(table, raw(spark), lambda: names(spark, MASTER), max_parts=1)
     assert bag(table.read()) == Counter(STATE + DELTA)
     assert len(table.snapshot().parts) == 1
+
+
+def test_a_run_reports_the_size_of_every_stage(spark, scratch):
+    folder = data_dir("sf0.001")
+    for history in ("preserve", "keys_only"):
+        table = seeded(spark, f"{scratch}/{history}", [])
+        table.replace(read_table(spark, folder, "strain_matches"))
+        result = run_incremental_match(spark, folder, table, history=history)
+        expected = {row.stage: row.n for row in stages.run_counts(spark, folder).collect()}
+        assert result.stages == expected | {"output": table.read().count()}
+        assert history == "keys_only" or result.stages == expected

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from lexitag.plans import audits, estimates, market, refine, rematch, shared_tables, stages
+from lexitag.operators.stage_counts import pending_with_counts
+from lexitag.plans import audits, curate, estimates, market, refine, rematch, shared_tables, shelf, stages
+from lexitag.plans.context import MatchContext
 from tests.conftest import data_dir
 
 QUERIES = [
     (name, fn)
-    for module in (stages, audits, shared_tables, estimates, market, refine, rematch)
+    for module in (stages, audits, shared_tables, estimates, market, refine, rematch, curate, shelf)
     for name, fn in sorted(vars(module).items())
     if callable(fn)
     and getattr(fn, "__module__", None) == module.__name__
@@ -106,3 +108,19 @@ def test_products_of_a_popular_name_are_shared_out(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     top = plan[plan.index("SortMergeJoin") :].splitlines()[0]
     assert "_salt" in top
+
+
+def test_stage_counts_read_each_table_once(spark):
+    ctx = MatchContext(spark, data_dir("sf0.001"))
+    found = pending_with_counts(ctx.source_frames(), ctx.state())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 4  # three sources and the lookup table
+    counts = stages.run_counts(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert counts.count("FileScan") == 1 and "master_strains" in counts
+    assert not _regex_on_scan_rows(plan)
+
+
+def test_shelf_rows_are_computed_once_for_both_uses(spark):
+    df = shelf.strain_shelf_periods(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
