@@ -6,6 +6,7 @@ Commands:
   rebuild   match every key from scratch and replace the table
   replay    one keys-only run per load day of retail_menu
   backfill  append retail_archive month by month, resuming after a stop
+  prune     remove names and matches that are no longer current
   compact   rewrite the lookup table into one data folder
   report    write one report of the folder's tables as Parquet
 
@@ -24,19 +25,22 @@ from pyspark.sql import SparkSession
 
 from lexitag.plans import (
     audits,
+    curate,
     estimates,
     incremental,
     market,
+    prune,
     refine,
     rematch,
     replay,
     shared_tables,
+    shelf,
     stages,
 )
 from lexitag.sources.lookup_store import LookupTable
 from lexitag.sources.tables import read_table
 
-REPORT_MODULES = (stages, audits, estimates, shared_tables, market, refine, rematch)
+REPORT_MODULES = (stages, audits, estimates, shared_tables, market, refine, rematch, curate, shelf)
 
 
 def _report(name: str):
@@ -57,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = sub.add_parser("seed")
     seed.add_argument("--source", required=True, help="folder holding strain_matches.parquet")
     seed.add_argument("--lookup", required=True, help="root folder of the lookup table")
-    for name in ("match", "rebuild", "replay", "backfill"):
+    for name in ("match", "rebuild", "replay", "backfill", "prune"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--tables", required=True, help="folder of the named source tables")
         cmd.add_argument("--lookup", required=True, help="root folder of the lookup table")
@@ -105,6 +109,8 @@ def main(argv: list[str] | None = None) -> int:
         archive = read_table(spark, args.tables, "retail_archive", ["strain", "snapshot_date"])
         snap = replay.backfill_by_month(table, archive, _dictionary(spark, args.tables))
         out.update(version=snap.version, last_month=snap.last_txn("monthly-backfill"))
+    elif args.command == "prune":
+        out["version"] = prune.prune_lookup_table(spark, args.tables, LookupTable(spark, args.lookup)).version
     elif args.command == "compact":
         out["version"] = LookupTable(spark, args.lookup).compact().version
     elif args.command == "report":

@@ -5,25 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitag.functions.normalize import name_key
 from lexitag.operators.containment import containment_join
 from lexitag.operators.skew import spread_join
 from lexitag.plans.context import MatchContext
 from lexitag.plans.stages import MATCH_STAGES_SQL
+from lexitag.sources.tables import read_table
 
 #: Shorter entries resemble too many names by chance to be suggested.
 LEAST_SUGGESTED = 8
 
 
 def most_specific_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of each name that stand somewhere outside all longer ones.
+    """The entries of each name that stand somewhere outside all longer ones."""
+    ctx = MatchContext(spark, folder)
+    return specific_entries(ctx.vocabulary(), ctx.masters())
+
+
+def specific_entries(names: DataFrame, masters: DataFrame) -> DataFrame:
+    """The entries of distinct names, without those that only stand inside longer ones.
 
     An occurrence is covered if one that starts no later ends no earlier.  In
     order of start, longest first, that is a running maximum of the ends.
     Names without any entry get one row with ''.
     """
-    ctx = MatchContext(spark, folder)
-    entries = ctx.masters().where(F.col("master_strain") != "").distinct()
-    pairs = containment_join(ctx.vocabulary(), entries, how="left")
+    entries = masters.where(F.col("master_strain") != "").distinct()
+    pairs = containment_join(names, entries, how="left")
     name, entry = F.col("strain"), F.col("master_strain")
     size = F.length(entry)
     starts = F.when(size == 0, F.array(F.lit(1))).otherwise(
@@ -91,3 +98,37 @@ patterns AS (
   UNION SELECT e, '%' || {_HEAD} || '_' || {_REST} || '%' FROM places WHERE i < length(e)
   UNION SELECT e, '%' || {_HEAD} || {_REST} || '%' FROM places WHERE i < length(e))
 SELECT DISTINCT m.strain, p.e AS master_strain FROM misses m JOIN patterns p ON m.strain LIKE p.pattern ESCAPE '\'"""
+
+
+def recover_product_strains(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that the display names of products without a usable strain hold.
+
+    The brand in front of a display name is left out, as brands can contain
+    entries.  A product whose display name holds none gets one row with ''.
+    """
+    products = read_table(spark, folder, "product_catalog", ["product_id", "brand", "strain", "product_name"])
+    nameless = products.where(F.coalesce(name_key("strain"), F.lit("")) == "")
+    title, brand = F.coalesce(name_key("product_name"), F.lit("")), F.coalesce(name_key("brand"), F.lit(""))
+    keyed = nameless.select("product_id", title.alias("title"), brand.alias("brand"))
+    rest = F.when(F.startswith("title", "brand"), F.substring("title", F.length("brand") + 1, F.length("title")))
+    titled = keyed.select("product_id", F.coalesce(rest, "title").alias("strain"))
+    found = specific_entries(titled.select("strain").distinct(), MatchContext(spark, folder).masters())
+    return spread_join(titled, found, "strain").select("product_id", "master_strain")
+
+
+RECOVER_PRODUCT_STRAINS_SQL = """
+WITH keyed AS (
+  SELECT product_id, regexp_replace(lower(product_name), '[^a-zA-Z0-9]', '', 'g') AS title,
+         regexp_replace(lower(brand), '[^a-zA-Z0-9]', '', 'g') AS brand
+  FROM product_catalog WHERE coalesce(regexp_replace(lower(strain), '[^a-zA-Z0-9]', '', 'g'), '') = ''),
+titled AS (
+  SELECT product_id, CASE WHEN starts_with(title, brand) THEN substring(title, length(brand) + 1) ELSE title END AS title
+  FROM keyed),
+entries AS (SELECT DISTINCT strain AS master_strain FROM master_strains WHERE strain <> ''),
+placed AS (
+  SELECT product_id, master_strain, s, s + length(master_strain) AS t FROM (
+    SELECT *, unnest(range(1, length(title) + 1)) AS s FROM titled JOIN entries ON contains(title, master_strain))
+  WHERE substring(title, s, length(master_strain)) = master_strain)
+SELECT DISTINCT product_id, master_strain FROM placed o WHERE NOT EXISTS (
+  SELECT 1 FROM placed p WHERE p.product_id = o.product_id AND p.s <= o.s AND p.t >= o.t AND p.t - p.s > o.t - o.s)
+UNION ALL SELECT product_id, '' FROM titled WHERE product_id NOT IN (SELECT product_id FROM placed)"""

@@ -12,6 +12,9 @@ import pytest
 
 from lexitag.operators.components import connected_components
 from lexitag.plans import curate, shelf
+from lexitag.plans.incremental import run_incremental_match
+from lexitag.plans.prune import prune_lookup_table, removed_rows
+from lexitag.sources.lookup_store import LookupTable
 from lexitag.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.helpers import duckdb_rows, spark_bag
@@ -184,3 +187,20 @@ def test_trailing_reach_is_close_to_exact_counts(spark):
     found = {tuple(row)[:2]: tuple(row)[2:] for row in shelf.strain_trailing_reach(spark, data_dir("sf0.01")).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(a - b) <= 0.05 * b for k in found for a, b in zip(found[k], exact[k], strict=True))
+
+
+def test_pruning_removes_outdated_rows_and_keeps_them_apart(spark, scratch):
+    save(spark, scratch, "retail_menu", [{"strain": s} for s in ("Blue Dream", "OG Kush", None, "!!")])
+    save(spark, scratch, "retail_archive", [{"strain": "Haze"}])
+    save(spark, scratch, "product_catalog", [])
+    save(spark, scratch, "master_strains", [{"strain": s} for s in ("dream", "dream", "haze", None)])
+    stay = [("bluedream", "dream"), ("bluedream", "dream"), ("haze", None), ("haze", "")]
+    go = [("ogkush", "kush"), ("gone", "dream"), ("gone", ""), (None, "dream"), (None, None), ("", ""), ("Haze", "haze")]
+    table = LookupTable(spark, f"{scratch}/lookup")
+    table.replace(spark.createDataFrame(stay + go, "strain string, master_strain string"))
+    snap = prune_lookup_table(spark, scratch, table)
+    assert spark_bag(table.read()) == Counter(stay) and spark_bag(removed_rows(table)) == Counter(go)
+    assert prune_lookup_table(spark, scratch, table).version == snap.version
+    run_incremental_match(spark, scratch, table)  # a name that lost all its rows is matched anew
+    assert spark_bag(table.read()) == Counter([*stay, ("ogkush", "")])
+    assert spark_bag(removed_rows(table)) == Counter(go)
