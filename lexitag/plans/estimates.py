@@ -1,8 +1,9 @@
 """Fast estimates and review samples.
 
 ``approx_vocabulary_counts`` trades exactness for speed with HyperLogLog++
-sketches: each sketch is a few kilobytes however many names there are, and
-sketches merge map-side, so no distinct set is ever shuffled.
+sketches of a few kilobytes each.  The distinct spellings are shuffled once, since
+computing a key for every row would cost more than moving them; the distinct keys
+then only meet the lookup table and are never counted exactly.
 ``sample_match_review`` draws a uniform sample of new matches for a person to
 check, with a bounded top-k rather than a full sort.
 """

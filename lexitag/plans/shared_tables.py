@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lexitag.operators.containment import containment_join
 from lexitag.operators.vocabulary import build_vocabulary
+from lexitag.sources.shared_folder import shared_folder
 from lexitag.sources.tables import read_table
 
 # How many dictionary words the document query keeps, ordered by MD5.
@@ -51,62 +52,49 @@ SELECT k.strain, coalesce(w.master_strain, '') AS master_strain
 FROM k LEFT JOIN words w ON contains(k.strain, w.master_strain)"""
 
 
-def _keys_between(text: Column, separators: str) -> Column:
-    """The matching keys of the pieces of ``text`` between ``separators``.
-
-    Lower-casing never creates or removes a separator, so normalising the
-    whole text once (keeping the separators) and then splitting gives
-    exactly the keys of the pieces, with one regular expression per text
-    instead of one per piece.
-    """
-    kept = F.regexp_replace(F.lower(text), f"[^a-z0-9{separators}]", "")
-    return F.split(kept, f"[{separators}]+")
+#: What separates words, apart from the newline that also ends a sentence.
+_BLANKS = " \t\r\f\x0b"
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer partitions than there are cores.
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """Distinct keys of all sentences and words, each with its ``kind``.
 
-    Tables of many files already arrive in many partitions and are left
-    alone; a table stored as one large file would otherwise put all the text
-    work into a single task.
+    Lower-casing never creates or removes a separator.  So every text is normalised
+    once, with its separators left in, and then cut in both ways; what separates
+    the other kind is deleted from the pieces.  Only keys leave the scan, no text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    kept = F.regexp_replace(F.lower("text"), r"[^a-z0-9.\s]", "")
+    texts = documents.where(F.col("text").isNotNull()).select(kept.alias("kept"))
+    sentences = F.transform(F.split("kept", r"[.\n]+"), lambda piece: F.translate(piece, _BLANKS, ""))
+    words = F.transform(F.split("kept", r"\s+"), lambda piece: F.translate(piece, ".", ""))
 
+    def of_kind(keys: Column, kind: str, least: int, most: int) -> Column:
+        fitting = F.filter(keys, lambda key: F.length(key).between(least, most))
+        return F.transform(fitting, lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
 
-def document_sentences(documents: DataFrame) -> DataFrame:
-    """Distinct keys of 1 to 60 characters of the pieces between '.' and newlines."""
-    texts = documents.where(F.col("text").isNotNull())
-    keys = texts.select(F.explode(_keys_between(F.col("text"), ".\n")).alias("strain"))
-    return keys.where(F.length("strain").between(1, 60)).distinct()
+    both = F.concat(of_kind(sentences, "sentence", 1, 60), of_kind(words, "word", 6, 12))
+    return texts.select(F.explode(F.array_distinct(both)).alias("piece")).select("piece.*").distinct()
 
 
-def document_words(documents: DataFrame, size: int = DOCUMENT_DICTIONARY_SIZE) -> DataFrame:
-    """The first ``size`` distinct 6-to-12-character word keys by MD5 order.
+def document_words(pieces: DataFrame, size: int = DOCUMENT_DICTIONARY_SIZE) -> DataFrame:
+    """The first ``size`` distinct words by MD5 order: a fixed-size, reproducible choice.
 
-    Words are the pieces between runs of white space.  Keeping the first
-    ``size`` by hash is the feature: a fixed-size, reproducible pseudo-random
-    dictionary.  The top-k runs as a per-partition top-k followed by one merge
-    of ``size`` rows per partition.
+    It runs as a top-k in every partition and one merge.
     """
-    texts = documents.where(F.col("text").isNotNull())
-    keys = texts.select(F.explode(_keys_between(F.col("text"), "\\s")).alias("master_strain"))
-    words = keys.where(F.length("master_strain").between(6, 12)).distinct()
+    words = pieces.where("kind = 'word'").select(F.col("key").alias("master_strain"))
     return words.orderBy(F.md5("master_strain")).limit(size)
 
 
 def document_term_containment(spark: SparkSession, folder: str) -> DataFrame:
     """Which dictionary words each normalised document sentence contains.
 
-    The 5000-word dictionary is checkpointed: the containment join reads it
-    for its size check and again for the join, and recomputing it would
-    re-scan every document.
+    The pieces are kept in the checkpoint folder, so the documents are read once for
+    sentences and words together.
     """
-    documents = spread_for_cpu(read_table(spark, folder, "documents", ["text"]))
-    words = document_words(documents).checkpoint()
-    return containment_join(document_sentences(documents), words)
+    shared_folder(spark)
+    pieces = document_pieces(read_table(spark, folder, "documents", ["text"])).checkpoint()
+    dictionary = document_words(pieces).checkpoint()
+    return containment_join(pieces.where("kind = 'sentence'").select(F.col("key").alias("strain")), dictionary)
 
 
 DOCUMENT_TERM_CONTAINMENT_SQL = f"""

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexitag.operators.state import pending_names
 from lexitag.operators.vocabulary import build_vocabulary
 from lexitag.plans.incremental import MatchOptions, match_rows
+from lexitag.sources.handled_names import HandledNames
 from lexitag.sources.lookup_store import SMALL_PART_BYTES, ConcurrentCommitError, LookupTable
 from lexitag.streaming.table_stream import check_files, pick_columns
 
@@ -36,6 +37,7 @@ def append_batch_matches(
     *,
     application: str,
     options: MatchOptions = MatchOptions(),
+    handled: HandledNames | None = None,
     max_attempts: int = 8,
     max_parts: int | None = 64,
 ) -> bool:
@@ -49,7 +51,9 @@ def append_batch_matches(
         done = snap.last_txn(application)
         if done is not None and int(done) >= batch_id:
             return False
-        pending = pending_names(build_vocabulary(batch.select("strain")), snap.frame()).persist()
+        vocabulary = build_vocabulary(batch.select("strain"))
+        pending = handled.pending(vocabulary, snap) if handled else pending_names(vocabulary, snap.frame())
+        pending = pending.persist()
         txn = (application, str(batch_id))
         try:
             if pending.isEmpty():
@@ -76,6 +80,7 @@ def start_match_stream(
     checkpoint_location: str,
     *,
     application: str | None = None,
+    handled: HandledNames | None = None,
     options: MatchOptions = MatchOptions(),
     available_now: bool = False,
     processing_time: str | None = None,
@@ -86,6 +91,8 @@ def start_match_stream(
     ``masters`` is a batch DataFrame of entries in ``master_strain``.
     ``available_now`` processes what has arrived and stops; otherwise the
     stream runs on ``processing_time`` (default: as fast as data arrives).
+    With ``handled`` a batch looks for its names in the bucketed copy, so the names
+    of the table are not shuffled for every batch.
 
     Committed batches are recorded under the id that Spark keeps in the
     checkpoint.  A new checkpoint starts under a new id, so none of its batches
@@ -97,7 +104,7 @@ def start_match_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         app = application or f"stream:{query_id.result()}"
         check_files(batch, ["strain"])
-        append_batch_matches(table, batch, batch_id, fixed, application=app, options=options)
+        append_batch_matches(table, batch, batch_id, fixed, application=app, options=options, handled=handled)
 
     writer = (
         pick_columns(listings, ["strain"])

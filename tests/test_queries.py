@@ -71,7 +71,7 @@ def test_document_words_are_the_first_by_md5(spark):
     from lexitag.sources.tables import read_table
 
     docs = read_table(spark, data_dir("sf0.001"), "documents", ["text"])
-    words = [r.master_strain for r in shared_tables.document_words(docs, 50).collect()]
+    words = [r.master_strain for r in shared_tables.document_words(shared_tables.document_pieces(docs), 50).collect()]
     assert len(words) == 50
     texts = [r.text for r in docs.where("text is not null").collect()]
     keys = {re.sub("[^a-z0-9]", "", word.lower()) for text in texts for word in text.split()}
