@@ -23,7 +23,8 @@ become single rows instead, and an aggregate finds the earliest of each.
 Matches never cross documents.  A null or empty text has no bytes.  Ids are
 whole numbers; a null id counts as the smallest.  Rows with one id are taken
 as copies that start at the same place, so none of them goes because of the
-other.  Contexts and strings are told apart by 128-bit hashes.
+other.  Contexts and strings are told apart by 128-bit hashes: a context goes by
+64 bits, and where two contexts share these, by the other 64 as well.
 """
 
 from __future__ import annotations
@@ -56,20 +57,28 @@ _COVER = 8
 #: Contexts of one anchor that a bucket takes; beyond, strings become rows.
 _MOST_CONTEXTS = 20_000
 
+#: Values in the parts of a running minimum.
+_PART = 1 << 14
+
 #: Contexts sorted at once, about.
 _BUCKET_CONTEXTS = 20_000
 
+#: Bits of a context's key; different contexts with equal keys get other keys.
+_KEY_BITS = 64
+
 _NO_ID = -(1 << 63)
 _HASHER, _SECOND = RangeHasher(6), RangeHasher(7)
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """``best`` of each run of ``width`` values, from running values of blocks."""
-    size = len(values)
-    padded = np.concatenate([values, np.repeat(values[-1:], -size % width)]).reshape(-1, width)
-    ahead = best.accumulate(padded, axis=1).ravel()
-    behind = best.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(behind[: size - width + 1], ahead[width - 1 : size])
+    """``best`` of each run of ``width`` values, by doubling, in parts that fit the cache."""
+    found = np.empty(len(values) - width + 1, values.dtype)
+    for start in range(0, len(found), _PART):
+        part, size = values[start : start + _PART + width - 1], 1
+        while 2 * size <= width:
+            part, size = best(part[:-size], part[size:]), 2 * size
+        found[start : start + _PART] = best(part[: len(part) - (width - size)], part[width - size :])
+    return found
 
 
 @dataclass
@@ -90,8 +99,7 @@ class Anchors:
         size = len(block.data)
         if size < STRING:
             return cls(block, sums, none, none.astype(np.uint64), none)
-        starts = np.arange(size - ANCHOR + 1)
-        hashes = _HASHER.ranges(sums, starts, starts + ANCHOR)
+        hashes = _HASHER.windows(sums, ANCHOR)
         # The smallest hash of each string; a place is an anchor if it is the
         # smallest of any string around it.
         least = _sliding(hashes, _STRINGS, np.minimum)
@@ -111,12 +119,26 @@ class Anchors:
         low = np.maximum(self.places - _LEAD, offsets[self.owners])
         return low, np.minimum(self.places + STRING, offsets[self.owners + 1])
 
-    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two hashes for each context and where it is cut."""
+    def second_keys(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Another hash of contexts and where they are cut."""
+        low, high = (x[rows] for x in self.bounds())
+        if not len(low):
+            return np.empty(0, np.uint64)
+        cut = (self.places[rows] - low + 1000 * (high - self.places[rows])).astype(np.uint64)
+        return mix(_SECOND.ranges(_SECOND.sums(self.block.data), low, high) ^ mix(cut))
+
+    def contexts(self, bits: int, clashing: np.ndarray) -> np.ndarray:
+        """One key for each context and where it is cut.
+
+        ``clashing`` are keys that different contexts share.
+        """
         low, high = self.bounds()
         cut = mix((self.places - low + 1000 * (high - self.places)).astype(np.uint64))
-        second = _SECOND.ranges(_SECOND.sums(self.block.data), low, high) if len(low) else cut
-        return mix(_HASHER.ranges(self.sums, low, high) ^ cut), mix(second ^ cut)
+        keys = mix(_HASHER.ranges(self.sums, low, high) ^ cut) >> np.uint64(64 - bits)
+        if len(clashing):
+            again = np.flatnonzero(np.isin(keys, clashing))
+            keys[again] = mix(keys[again] ^ self.second_keys(again))
+        return keys
 
     def first_in_text(self, *contexts: np.ndarray) -> np.ndarray:
         """Whether each context is the first of its kind in its text."""
@@ -186,6 +208,8 @@ class PassageIndex:
     anchors: SharedTable  # anchors that occur more than once
     contexts: SharedTable  # the first document of each context
     copies: SharedTable  # for first contexts, the strings that occur earlier elsewhere
+    bits: int
+    clashing: np.ndarray
 
     @classmethod
     def build(cls, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> PassageIndex:
@@ -199,26 +223,35 @@ class PassageIndex:
         repeated = keep(counted.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"))
         anchors = write_table(repeated, repeated.count(), {})
 
-        def find_contexts(rows: pa.RecordBatch) -> pa.RecordBatch:
-            own = Anchors.of(rows.column(1))
-            own = own.only(np.flatnonzero(look_up(anchors, own.keys)[0] >= 0))
-            keys, second = own.contexts()
-            first = own.first_in_text(keys, second)
-            ids = rows.column(0).to_numpy(zero_copy_only=False)[own.owners]
-            columns = *(x.view(np.int64)[first] for x in (keys, second, own.keys)), ids[first]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "second", "anchor", "doc"])
-
-        found = map_texts(source, "text", "key long, second long, anchor long, doc long", lambda: find_contexts)
-        earliest = F.min("anchor").alias("anchor"), F.min("doc").alias("doc")
-        different = keep(found.groupBy("key", "second").agg(*earliest))
+        bits = _KEY_BITS
+
+        def different_contexts(clashing: np.ndarray) -> DataFrame:
+            def find_contexts(rows: pa.RecordBatch) -> pa.RecordBatch:
+                own = Anchors.of(rows.column(1))
+                own = own.only(np.flatnonzero(look_up(anchors, own.keys)[0] >= 0))
+                keys, second = own.contexts(bits, clashing), own.second_keys()
+                first = own.first_in_text(keys, second)
+                ids = rows.column(0).to_numpy(zero_copy_only=False)[own.owners]
+                columns = *(x.view(np.int64)[first] for x in (keys, second, own.keys)), ids[first]
+                return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "second", "anchor", "doc"])
+
+            found = map_texts(source, "text", "key long, second long, anchor long, doc long", lambda: find_contexts)
+            least = [F.min(name).alias(name) for name in ("anchor", "doc", "second")]
+            return keep(found.groupBy("key").agg(*least, F.max("second").alias("other")))
+
+        different = different_contexts(clashing := np.empty(0, np.uint64))
+        # By chance, 10^11 contexts have about 300 such keys, and most corpora have none.
+        if shared := different.where("second != other").select("key").collect():
+            clashing = np.array([row["key"] for row in shared]).view(np.uint64)
+            different = different_contexts(clashing)
         # An anchor with one context has no other strings to compare.
         kinds = different.groupBy("anchor").count().where("count > 1")
         kind = F.when(F.col("count") > _MOST_CONTEXTS, 2).when(F.col("count") > 1, 1).otherwise(0)
-        labelled = keep(different.join(kinds, "anchor", "left").select("key", "second", "doc", kind.alias("kind")))
-        contexts = write_table(labelled, labelled.count(), {"second": "uint64", "doc": "int64", "kind": "uint8"})
+        labelled = keep(different.join(kinds, "anchor", "left").select("key", "doc", kind.alias("kind")))
+        contexts = write_table(labelled, labelled.count(), {"doc": "int64", "kind": "uint8"})
 
         def read_contexts(rows: pa.RecordBatch) -> pa.RecordBatch | None:
-            own, keys, firsts, kinds = _known_contexts(rows, anchors, contexts)
+            own, keys, firsts, kinds = _known_contexts(rows, anchors, contexts, bits, clashing)
             chosen = np.flatnonzero(firsts & (kinds > 0))
             if not len(chosen):
                 return None
@@ -253,7 +286,7 @@ class PassageIndex:
         if has_many:
             copies = copies.unionByName(_copies_by_row(keep(texts.where("many"))))
         copies = keep(copies)
-        return cls(anchors, contexts, write_table(copies, copies.count(), {"copies": "int64"}))
+        return cls(anchors, contexts, write_table(copies, copies.count(), {"copies": "int64"}), bits, clashing)
 
     def remove(self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Sizes and digest of each document without its repeated passages.
@@ -288,7 +321,9 @@ class PassageIndex:
 
     def _removed(self, rows: pa.RecordBatch) -> tuple[TextBlock, np.ndarray]:
         """Which bytes of a slice of texts go."""
-        own, keys, firsts, kinds = _known_contexts(rows, self.anchors, self.contexts)
+        own, keys, firsts, kinds = _known_contexts(
+            rows, self.anchors, self.contexts, self.bits, self.clashing
+        )
         low, high = own.bounds()
         begin = own.places - _LEAD
         asked = np.flatnonzero(firsts & (kinds > 0))
@@ -313,20 +348,15 @@ def _source(documents: DataFrame, id_column: str, text_column: str) -> DataFrame
 
 
 def _known_contexts(
-    rows: pa.RecordBatch, anchors: SharedTable, contexts: SharedTable
+    rows: pa.RecordBatch, anchors: SharedTable, contexts: SharedTable, bits: int, clashing: np.ndarray
 ) -> tuple[Anchors, np.ndarray, np.ndarray, np.ndarray]:
-    """Repeated anchors, their contexts, whether these are the first, and their kind.
-
-    From here on a context goes by its row in the table, spread over 64 bits.
-    """
+    """Repeated anchors, their contexts, whether these are the first, and their kind."""
     own = Anchors.of(rows.column(1))
     own = own.only(np.flatnonzero(look_up(anchors, own.keys)[0] >= 0))
-    keys, second = own.contexts()
-    order, back = np.argsort(keys), np.empty(len(keys), np.int64)
-    back[order] = np.arange(len(keys))
-    row, doc, kind = (x[back] for x in contexts.find(keys[order], ["doc", "kind"], second[order]))
+    keys = own.contexts(bits, clashing)
+    _, doc, kind = look_up(contexts, keys, "doc", "kind")
     ids = rows.column(0).to_numpy(zero_copy_only=False)[own.owners]
-    return own, mix(row.astype(np.uint64)), own.first_in_text(row) & (ids == doc), kind
+    return own, keys, own.first_in_text(keys) & (ids == doc), kind
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,9 @@ SLICE_BYTES = 1 << 20
 #: bytes can be built that have equal sums whatever the seed.
 _LONG_RANGE = 256
 
+#: Values worked on at once where each takes several steps.
+_PART = 1 << 14
+
 _IS_SPACE = np.isin(np.arange(256), SPACES)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -72,6 +75,15 @@ class RangeHasher:
         """One hash for each byte range; equal bytes give equal hashes."""
         return mix((sums[ends] - sums[starts]) * self._inverses[starts])
 
+    def windows(self, sums: np.ndarray, width: int) -> np.ndarray:
+        """The hash of every range of ``width`` bytes, in parts that fit the cache."""
+        found = np.empty(len(sums) - width, np.uint64)
+        for start in range(0, len(found), _PART):
+            part = slice(start, min(start + _PART, len(found)))
+            ends = slice(part.start + width, part.stop + width)
+            found[part] = mix((sums[ends] - sums[part]) * self._inverses[part])
+        return found
+
     def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Like :meth:`ranges`, for ranges of any length."""
         found = self.ranges(self.sums(data), starts, ends)

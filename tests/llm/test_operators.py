@@ -249,9 +249,10 @@ def test_alignment_scores_equal_the_textbook_table():
     assert found.tolist() == [score(a, b) for a, b in zip(items, texts, strict=True)]
 
 
-@pytest.mark.parametrize("most", [20_000, 1])
-def test_repeated_passages_match_a_set_of_strings(documents, monkeypatch, most):
+@pytest.mark.parametrize(("most", "bits"), [(20_000, 64), (1, 64), (20_000, 9)])
+def test_repeated_passages_match_a_set_of_strings(documents, monkeypatch, most, bits):
     monkeypatch.setattr(repeated_passages, "_MOST_CONTEXTS", most)
+    monkeypatch.setattr(repeated_passages, "_KEY_BITS", bits)  # few bits make different contexts clash
     seen, expected = set(), {}
     for i, text in sorted(ROWS):
         data = (text or "").encode()
