@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before kept.  The first four
 return the columns of ``documents``; the last returns token ids.  Every result
 is written to the shared folder, so a lost executor costs no earlier stage.
+
+Null and empty texts are too short for the first stage and go there.  Rows that
+repeat an id are one document to the near duplicates, and stay or go together.
+Rows without an id are documents like any others.  More columns of any name are
+carried along up to the last stage.  An empty table of documents or of benchmark
+items is allowed.
 """
 
 from __future__ import annotations
