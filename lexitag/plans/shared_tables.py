@@ -8,7 +8,7 @@ substring index matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitag.operators.containment import containment_join
@@ -65,15 +65,15 @@ def document_pieces(documents: DataFrame) -> DataFrame:
     """
     kept = F.regexp_replace(F.lower("text"), r"[^a-z0-9.\s]", "")
     texts = documents.where(F.col("text").isNotNull()).select(kept.alias("kept"))
-    sentences = F.transform(F.split("kept", r"[.\n]+"), lambda piece: F.translate(piece, _BLANKS, ""))
-    words = F.transform(F.split("kept", r"\s+"), lambda piece: F.translate(piece, ".", ""))
-
-    def of_kind(keys: Column, kind: str, least: int, most: int) -> Column:
-        fitting = F.filter(keys, lambda key: F.length(key).between(least, most))
-        return F.transform(fitting, lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
-
-    both = F.concat(of_kind(sentences, "sentence", 1, 60), of_kind(words, "word", 6, 12))
-    return texts.select(F.explode(F.array_distinct(both)).alias("piece")).select("piece.*").distinct()
+    cuts = F.array(
+        F.struct(F.lit("sentence").alias("kind"), F.split("kept", r"[.\n]+").alias("pieces")),
+        F.struct(F.lit("word").alias("kind"), F.split("kept", r"\s+").alias("pieces")),
+    )
+    both = texts.select(F.explode(cuts).alias("cut")).select("cut.kind", F.explode("cut.pieces").alias("piece"))
+    keys = both.select("kind", F.translate("piece", f"{_BLANKS}.", "").alias("key"))
+    size = F.length("key")
+    fitting = ((F.col("kind") == "sentence") & size.between(1, 60)) | ((F.col("kind") == "word") & size.between(6, 12))
+    return keys.where(fitting).distinct()
 
 
 def document_words(pieces: DataFrame, size: int = DOCUMENT_DICTIONARY_SIZE) -> DataFrame:
