@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitag.operators.asof import add_last_known
 from lexitag.operators.skew import spread_join
 from lexitag.plans.context import MatchContext
 from lexitag.plans.market import _KEY_SQL, _keyed_spellings, _price
@@ -24,28 +25,21 @@ _SKETCH_SIZE = 14
 def relisting_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each listing beside the last archived one known when it went up.
 
-    Both sides meet on the listing, and the join keeps the latest snapshot that was
-    archived in time.  Rows sent again are reduced in the scan tasks first.
+    Listings sent again are reduced in the scan tasks first.
     """
     menu = read_table(spark, folder, "retail_menu", ["listing_id", "listed_at", "loaded_at", "unit_price"])
     archive = read_table(spark, folder, "retail_archive", ["listing_id", "snapshot_date", "archived_at", "unit_price"])
     # Of equal times the largest minus price wins; null is smaller than any number.
     newest = F.max(F.struct("loaded_at", (-_price()).alias("minus_price")))
     listed = menu.groupBy("listing_id", "listed_at").agg(newest.alias("newest"))
-    known = archive.select("listing_id", "snapshot_date", "archived_at", (-_price()).alias("minus_price"))
-    known = known.where(F.col("minus_price").isNotNull())
-    earlier = F.when(F.col("archived_at") <= F.col("listed_at"), F.struct("snapshot_date", "archived_at", "minus_price"))
-    return (
-        listed.join(known, "listing_id", "left")
-        .groupBy("listing_id", "listed_at")
-        .agg(F.first("newest").alias("newest"), F.max(earlier).alias("earlier"))
-        .select(
-            "listing_id",
-            "listed_at",
-            (-F.col("newest.minus_price")).alias("price"),
-            (-F.col("earlier.minus_price")).alias("old_price"),
-            F.col("earlier.snapshot_date").alias("old_date"),
-        )
+    old = F.struct("snapshot_date", "archived_at", (-_price()).alias("minus_price")).alias("old")
+    priced = archive.where(_price().isNotNull()).select("listing_id", "archived_at", old)
+    return add_last_known(listed, priced, "listing_id", "listed_at", "archived_at", "old").select(
+        "listing_id",
+        "listed_at",
+        (-F.col("newest.minus_price")).alias("price"),
+        (-F.col("old.minus_price")).alias("old_price"),
+        F.col("old.snapshot_date").alias("old_date"),
     )
 
 

@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import pytest
 
+from lexitag.operators.asof import add_last_known
 from lexitag.operators.components import connected_components
 from lexitag.plans import curate, shelf
 from lexitag.plans.incremental import run_incremental_match
@@ -189,6 +190,21 @@ def test_trailing_reach_is_close_to_exact_counts(spark):
     assert all(abs(a - b) <= 0.05 * b for k in found for a, b in zip(found[k], exact[k], strict=True))
 
 
+def test_last_known_facts_equal_a_plain_lookup(spark):
+    rng = random.Random(53)
+    time = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 120, 6))
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, None]), time()) for i in range(400)]
+    facts = [(rng.choice([1, 1, 2, None]), time(), (rng.randrange(50), None if rng.random() < 0.2 else rng.random())) for _ in range(300)]
+    asked = spark.createDataFrame(rows, "id long, key int, at timestamp")
+    told = spark.createDataFrame(facts, "key int, known timestamp, fact struct<rank: int, price: double>")
+    found = {r["id"]: r["fact"] and tuple(r["fact"]) for r in add_last_known(asked, told, "key", "at", "known", "fact").collect()}
+    order = lambda fact: (fact[0], fact[1] is not None, fact[1] or 0)
+    for i, key, at in rows:
+        known = [fact for own, since, fact in facts if own == key is not None and since <= at]
+        assert found[i] == max(known, key=order, default=None)
+    assert len(found) == len(rows) and None in found.values()
+
+
 def test_pruning_removes_outdated_rows_and_keeps_them_apart(spark, scratch):
     save(spark, scratch, "retail_menu", [{"strain": s} for s in ("Blue Dream", "OG Kush", None, "!!")])
     save(spark, scratch, "retail_archive", [{"strain": "Haze"}])
