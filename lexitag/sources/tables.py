@@ -21,15 +21,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def require_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
-    """Fail if Parquet data lacks a column.
+def require_columns(spark: SparkSession, path: str, columns: Sequence[str], name: str | None = None) -> None:
+    """Fail if Parquet data lacks a column; the error calls the data ``name``.
 
     With a declared schema Spark would read an absent column as nulls.
     """
     stored = {column.lower() for column in spark.read.parquet(path).columns}
     absent = [column for column in columns if column.lower() not in stored]
     if absent:
-        raise ValueError(f"table {path} has no column {', '.join(absent)}")
+        raise ValueError(f"{name or path} has no column {', '.join(absent)}")
 
 
 def read_table(
@@ -46,7 +46,7 @@ def read_table(
     """
     declared = schema or SCHEMAS[name]
     path = table_path(folder, name)
-    require_columns(spark, path, columns or declared.names)
+    require_columns(spark, path, columns or declared.names, f"table {name} in {folder}")
     df = spark.read.schema(declared).parquet(path)
     return df.select(*columns) if columns else df
 

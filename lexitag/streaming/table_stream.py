@@ -33,7 +33,7 @@ def read_table_stream(
     """
     path = table_path(folder, name)
     try:
-        require_columns(spark, path, SCHEMAS[name].names)
+        require_columns(spark, path, SCHEMAS[name].names, f"table {name} in {folder}")
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no file has arrived yet
             raise
