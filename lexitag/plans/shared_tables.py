@@ -8,6 +8,8 @@ substring index matters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,8 @@ def document_pieces(documents: DataFrame) -> DataFrame:
         F.struct(F.lit("word").alias("kind"), F.split("kept", r"\s+").alias("pieces")),
     )
     both = texts.select(F.explode(cuts).alias("cut")).select("cut.kind", F.explode("cut.pieces").alias("piece"))
-    keys = both.select("kind", F.translate("piece", f"{_BLANKS}.", "").alias("key"))
+    key = reduce(lambda text, other: F.replace(text, F.lit(other)), f"{_BLANKS}.", F.col("piece"))
+    keys = both.select("kind", key.alias("key"))
     size = F.length("key")
     fitting = ((F.col("kind") == "sentence") & size.between(1, 60)) | ((F.col("kind") == "word") & size.between(6, 12))
     return keys.where(fitting).distinct()
