@@ -93,12 +93,13 @@ def master_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, stores and median price of every entry by category and month.
 
     Archive rows find their entries in the lookup table.  Rows archived more
-    than once count once.
+    than once count once.  They are dealt out before repeats are looked for: nearly
+    all rows differ, so doing that while reading would fill the memory of a task.
     """
     archive = read_table(spark, folder, "retail_archive", SCHEMAS["retail_archive"].names)
     lookup = MatchContext(spark, folder).state().where(F.col("master_strain") != "").distinct()
     tags = _keyed_spellings(archive).join(lookup.withColumnRenamed("strain", "key"), "key").drop("key")
-    rows = spread_join(archive.distinct(), tags, "strain")
+    rows = spread_join(archive.repartition("listing_id", "snapshot_date").distinct(), tags, "strain")
     return rows.groupBy("master_strain", "category", F.trunc("snapshot_date", "month").alias("month")).agg(
         F.count_distinct("listing_id").alias("n_listings"),
         F.count_distinct("store_license").alias("n_stores"),

@@ -64,12 +64,13 @@ def tagged_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``(store_license, master_strain, snapshot_date, listing_id)`` of the archive, each once.
 
     The lookup table says which entries a name has.  Rows of a popular name are
-    shared out over several tasks.
+    shared out over several tasks.  Repeated rows go last: nearly all rows differ, so
+    looking for repeats while reading would fill the memory of a task and save nothing.
     """
     archive = read_table(spark, folder, "retail_archive", ["store_license", "strain", "snapshot_date", "listing_id"])
     lookup = MatchContext(spark, folder).state().where(F.col("master_strain") != "").distinct()
     tags = _keyed_spellings(archive).join(lookup.withColumnRenamed("strain", "key"), "key").drop("key")
-    rows = spread_join(archive.distinct(), tags, "strain")
+    rows = spread_join(archive, tags, "strain")
     return rows.select("store_license", "master_strain", "snapshot_date", "listing_id").distinct()
 
 
@@ -79,8 +80,8 @@ def strain_shelf_periods(spark: SparkSession, folder: str) -> DataFrame:
     A period ends when more than ``LONGEST_GAP`` days pass without a snapshot.  Only
     distinct days are put in order, so no group is longer than the calendar.
     """
-    rows = tagged_archive(spark, folder)
-    # The count keeps the rows as they are below, so Spark computes them once for both uses.
+    rows = tagged_archive(spark, folder).where("store_license IS NOT NULL AND snapshot_date IS NOT NULL")
+    # The count and the filter keep the rows below the same, so Spark computes them once for both uses.
     days = rows.groupBy("store_license", "master_strain", "snapshot_date").agg(F.count("listing_id").alias("n"))
     pair = Window.partitionBy("store_license", "master_strain")
     in_order = pair.orderBy("snapshot_date")

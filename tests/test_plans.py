@@ -124,3 +124,18 @@ def test_shelf_rows_are_computed_once_for_both_uses(spark):
     df = shelf.strain_shelf_periods(spark, data_dir("sf0.001"))
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [shelf.strain_shelf_periods, market.master_price_history])
+def test_archive_rows_are_dealt_out_before_they_are_aggregated(spark, query):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "listing_id" in line]
+    assert scans
+    for scan in scans:
+        first = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line)
+        assert "Exchange" in first
