@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from functools import lru_cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexitag.operators.asof import add_last_known
 from lexitag.operators.components import connected_components
@@ -135,6 +136,20 @@ def test_names_that_are_alike_share_a_group(spark, scratch, table):
     assert all(row.matched == any(entry in row.strain for entry in entries) for row in rows)
 
 
+def test_bit_maps_never_rule_out_shared_substrings(spark):
+    rng = random.Random(54)
+    names = sorted({"".join(rng.choices("abc1", k=rng.randint(3, 150))) for _ in range(60)})
+    rows = spark.createDataFrame([(name, name[i : i + 3]) for name in names for i in range(len(name) - 2)], "name string, gram string")
+    maps = rows.distinct().groupBy("name").agg(curate._gram_bits().alias("bits"))
+    pairs = maps.crossJoin(maps.toDF("other", "other_bits"))
+    bound = curate._most_shared(F.col("bits"), F.col("other_bits")).alias("bound")
+    grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names}
+    found = pairs.select("name", "other", "bits.n", bound).collect()
+    assert len(found) == len(names) ** 2
+    assert all(len(grams[row.name]) == row.n for row in found)
+    assert all(len(grams[row.name] & grams[row.other]) <= row.bound <= row.n for row in found)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(f"n{i:03}", f"n{i + 1:03}") for i in range(60)]
     edges = [*chain, *[("hub", f"leaf{i}") for i in range(50)], ("x", "x"), ("b", "a"), ("a", "b")]

@@ -139,3 +139,10 @@ def test_archive_rows_are_dealt_out_before_they_are_aggregated(spark, query):
     for scan in scans:
         first = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line)
         assert "Exchange" in first
+
+
+def test_substrings_are_compared_once_for_each_pair(spark):
+    names = spark.createDataFrame([("abcdef",), ("abcdefg",)], "strain string")
+    plan = curate.alike_pairs(names)._jdf.queryExecution().executedPlan().toString().splitlines()
+    compared = [i for i, line in enumerate(plan) if "transform(sequence(" in line]
+    assert compared and compared[-1] < next(i for i, line in enumerate(plan) if "Aggregate" in line)
